@@ -43,8 +43,9 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**CSV_OPTIONS).option("header", True).csv(path)
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table written by :func:`export_csv` (empty cells are null)."""
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read a table written by :func:`export_csv` with ``schema`` (a
+    ``StructType`` or DDL text); empty cells are null."""
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
