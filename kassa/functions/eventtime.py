@@ -18,7 +18,7 @@ _EVENT_TIME_TEXT = (
 )
 
 
-def _epoch() -> Column:
+def epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
@@ -39,10 +39,10 @@ def epoch_seconds(ts: Column) -> Column:
 def bucket_index(ts: Column, every_seconds: int) -> Column:
     """Number of the ``every_seconds`` bucket holding ``ts``."""
     width = F.lit(every_seconds * 1_000_000)
-    micros = F.timestamp_diff("MICROSECOND", _epoch(), ts)
+    micros = F.timestamp_diff("MICROSECOND", epoch(), ts)
     return ((micros - F.pmod(micros, width)) / width).cast("long")
 
 
 def bucket_start(index: Column, every_seconds: int) -> Column:
     """Start of bucket number ``index`` as ``TIMESTAMP_NTZ``."""
-    return F.timestamp_add("SECOND", index * F.lit(every_seconds), _epoch())
+    return F.timestamp_add("SECOND", index * F.lit(every_seconds), epoch())

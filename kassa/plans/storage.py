@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kassa.operators import sales
-from kassa.operators.cleaning import clean_sales
+from kassa.operators.cleaning import CLEAN_SALES_SQL, clean_sales
 from kassa.plans import jobs
 from kassa.plans.inputs import transactions_raw
 from kassa.schemas import CLEAN_SALE
@@ -71,3 +71,16 @@ def serving_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "serving_publish_job")
     jobs.write_clean_layer(spark, transactions_raw(spark, data_dir), root)
     return jobs.publish_kpis(spark, root)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over a view ``transactions_raw``, used by the tests.
+
+CATEGORY_PARTITION_READ_SQL = f"SELECT * FROM ({CLEAN_SALES_SQL}) WHERE category = 'Electronics'"
+
+SERVING_PUBLISH_SQL = f"""
+WITH clean AS ({CLEAN_SALES_SQL})
+SELECT 'total_revenue' AS output, CAST(1 AS BIGINT) AS rows
+UNION ALL SELECT 'top_products', CAST(least(10, count(DISTINCT coalesce(product, chr(0)))) AS BIGINT) FROM clean
+UNION ALL SELECT 'category_revenue', CAST(count(DISTINCT coalesce(category, chr(0))) AS BIGINT) FROM clean
+UNION ALL SELECT 'avg_transaction', CAST(count(DISTINCT customer_id) AS BIGINT) FROM clean"""

@@ -15,7 +15,14 @@ from pyspark.sql import types as T
 
 from kassa.schemas import SALE
 
-CSV_OPTIONS = {"quote": '"', "escape": '"'}
+# RFC 4180 quoting, and text kept exactly: the writer would otherwise trim
+# leading and trailing white space from every cell.
+CSV_OPTIONS = {
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def read_sales_csv(

@@ -16,13 +16,15 @@ def data_dir(sf: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
-def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+def duck_rows(sql: str, folder: str, setup: tuple[str, ...] = ()) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for stmt in setup:
+        con.execute(stmt)
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -55,10 +57,12 @@ def _close(a, b, rel):
     return a == b
 
 
-def assert_same(spark_df, sql: str, folder: str, ordered: bool = False, rel: float = 1e-9) -> int:
+def assert_same(
+    spark_df, sql: str, folder: str, ordered: bool = False, rel: float = 1e-9, setup: tuple[str, ...] = ()
+) -> int:
     """Assert equal columns and rows (order-insensitive unless ``ordered``).
     Returns the number of rows."""
-    cols, expected = duck_rows(sql, folder)
+    cols, expected = duck_rows(sql, folder, setup)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     got = [tuple(r) for r in spark_df.collect()]
     assert len(got) == len(expected), (len(got), len(expected))
