@@ -28,14 +28,14 @@ def present(c: Column) -> Column:
 
 
 def to_price(c: Column) -> Column:
-    """Decimal text to double; ``NaN``, ``Inf`` and ``-Inf`` keep their meaning."""
-    core = F.regexp_extract(c, _PRICE_TEXT, 1)
-    return (
-        F.when(core == F.lit("NaN"), F.lit(float("nan")))
-        .when(core == F.lit("Inf"), F.lit(float("inf")))
-        .when(core == F.lit("-Inf"), F.lit(float("-inf")))
-        .when(core != F.lit(""), core.try_cast("double"))
-    )
+    """Decimal text to double; ``NaN``, ``Inf`` and ``-Inf`` keep their meaning.
+
+    The regular expression admits exactly the allowed forms; Spark's cast
+    then does the conversion (it trims the white space and reads the three
+    special values).  One regex test per cell keeps the expression cheap
+    where the optimizer repeats it inside the pushed-down filter.
+    """
+    return F.when(c.rlike(_PRICE_TEXT), c.try_cast("double"))
 
 
 def to_quantity(c: Column) -> Column:
@@ -43,9 +43,13 @@ def to_quantity(c: Column) -> Column:
     return F.when(c.rlike(_INT_TEXT), c.try_cast("int"))
 
 
-def to_sale_date(c: Column, fmt: str = "yyyy-MM-dd") -> Column:
-    """A real calendar date written exactly ``yyyy-MM-dd``, else null."""
-    return F.when(c.rlike(_DATE_TEXT), F.call_function("try_to_date", c, F.lit(fmt)))
+def to_sale_date(c: Column) -> Column:
+    """A real calendar date written exactly ``yyyy-MM-dd``, else null.
+
+    The regular expression fixes the shape; the cast rejects impossible
+    days such as ``2024-02-30``.
+    """
+    return F.when(c.rlike(_DATE_TEXT), c.try_cast("date"))
 
 
 def typed_sales(raw, parse_dates: bool = False):

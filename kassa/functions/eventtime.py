@@ -24,11 +24,13 @@ def epoch() -> Column:
 
 def to_event_time(c: Column) -> Column:
     """Timestamp text to ``TIMESTAMP_NTZ``; any other form, or an impossible
-    date or time of day, becomes null."""
-    canonical = F.concat_ws(
-        " ", F.regexp_extract(c, _EVENT_TIME_TEXT, 1), F.regexp_extract(c, _EVENT_TIME_TEXT, 2)
-    )
-    return F.when(c.rlike(_EVENT_TIME_TEXT), canonical.try_cast("timestamp_ntz"))
+    date or time of day, becomes null.
+
+    The regular expression admits exactly the allowed shapes; Spark's cast
+    then trims the white space, accepts either separator and rejects
+    impossible dates and times.
+    """
+    return F.when(c.rlike(_EVENT_TIME_TEXT), c.try_cast("timestamp_ntz"))
 
 
 def epoch_seconds(ts: Column) -> Column:

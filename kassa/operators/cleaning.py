@@ -54,9 +54,10 @@ def require_positive(df: DataFrame, cols=("price", "quantity")) -> DataFrame:
     return df.where(cond)
 
 
-def parse_date(df: DataFrame, col: str = "transaction_date", fmt: str = "yyyy-MM-dd") -> DataFrame:
-    """Replace the date text with a date; any other form becomes null."""
-    return df.withColumn(col, to_sale_date(F.col(col), fmt))
+def parse_date(df: DataFrame, col: str = "transaction_date") -> DataFrame:
+    """Replace the date text with a date, strictly ``yyyy-MM-dd``; any other
+    form becomes null."""
+    return df.withColumn(col, to_sale_date(F.col(col)))
 
 
 def require_valid_date(df: DataFrame, col: str = "transaction_date") -> DataFrame:

@@ -27,7 +27,7 @@ from kassa.streaming.metrics import (
     merge_latest,
     trend_state,
 )
-from kassa.streaming.publish import VersionPruner, latest_version, read_latest, read_version, write_version
+from kassa.streaming.publish import VersionPruner, latest_version, read_version, record_version, write_panel
 
 PRODUCT_STATE = "product string, n bigint, revenue double, priced bigint"
 PANELS = ("by_city", "by_product", "trend", "latest")
@@ -39,14 +39,16 @@ def _merge_keyed(previous: DataFrame, delta: DataFrame, key: str, sums: list[str
 
 
 def fold_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int, n_latest: int = LATEST_N) -> None:
-    """Merge one micro-batch of raw events into every panel's table."""
+    """Merge one micro-batch of raw events into every panel's table.
+
+    All panels of one batch share one version number, recorded once after
+    every panel is written, so readers always see panels of the same batch.
+    """
     batch = batch.select(*EVENT_COLUMNS).persist()
     try:
+        before = latest_version(spark, root, before=batch_id)
         schemas = {"by_city": CITY_STATE, "by_product": PRODUCT_STATE, "trend": TREND_STATE, "latest": TIMED_EVENT}
-        previous = {
-            p: read_version(spark, f"{root}/{p}", latest_version(spark, f"{root}/{p}", before=batch_id), schemas[p])
-            for p in PANELS
-        }
+        previous = {p: read_version(spark, f"{root}/{p}", before, schemas[p]) for p in PANELS}
         merged = {
             "by_city": _merge_keyed(previous["by_city"], city_state(batch), "city", ["n", "revenue", "priced"]),
             "by_product": _merge_keyed(
@@ -56,7 +58,8 @@ def fold_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int,
             "latest": merge_latest(previous["latest"], batch, n_latest),
         }
         for p in PANELS:
-            write_version(merged[p], f"{root}/{p}", batch_id)
+            write_panel(merged[p], f"{root}/{p}", batch_id)
+        record_version(spark, root, batch_id)
     finally:
         batch.unpersist()
 
@@ -70,8 +73,7 @@ def run_live_metrics(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         fold_batch(spark, batch, root, batch_id, n_latest)
-        for p in PANELS:
-            pruner.wrote(f"{root}/{p}", batch_id)
+        pruner.wrote_panels(root, PANELS, batch_id)
 
     writer = stream.select(*EVENT_COLUMNS).writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
@@ -79,9 +81,10 @@ def run_live_metrics(
 
 
 def read_panels(spark: SparkSession, root: str, every_seconds: int = TREND_SECONDS) -> dict[str, DataFrame]:
-    """The latest published panels, in the dashboard's shapes."""
-    by_city = read_latest(spark, f"{root}/by_city", CITY_STATE)
-    by_product = read_latest(spark, f"{root}/by_product", PRODUCT_STATE)
+    """The panels of the latest published batch, in the dashboard's shapes."""
+    version = latest_version(spark, root)
+    by_city = read_version(spark, f"{root}/by_city", version, CITY_STATE)
+    by_product = read_version(spark, f"{root}/by_product", version, PRODUCT_STATE)
     return {
         "kpis": kpis_from_city_state(by_city),
         "revenue_by_city": by_city.where(F.col("city").isNotNull())
@@ -90,6 +93,6 @@ def read_panels(spark: SparkSession, root: str, every_seconds: int = TREND_SECON
         "revenue_by_product": by_product.where(F.col("product").isNotNull())
         .select("product", F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
         .orderBy(F.desc("revenue"), F.asc("product")),
-        "revenue_trend": fill_trend(read_latest(spark, f"{root}/trend", TREND_STATE), every_seconds),
-        "latest_events": read_latest(spark, f"{root}/latest", TIMED_EVENT).orderBy(*latest_order()),
+        "revenue_trend": fill_trend(read_version(spark, f"{root}/trend", version, TREND_STATE), every_seconds),
+        "latest_events": read_version(spark, f"{root}/latest", version, TIMED_EVENT).orderBy(*latest_order()),
     }

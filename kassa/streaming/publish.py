@@ -23,15 +23,24 @@ def version_path(root: str, version: int) -> str:
     return f"{root}/v={version}"
 
 
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Write one complete version, then record it."""
+def write_panel(df: DataFrame, root: str, version: int) -> None:
+    """Write one complete version of a result, not yet visible to readers."""
     df.write.mode("overwrite").parquet(version_path(root, version))
-    spark = df.sparkSession
+
+
+def record_version(spark: SparkSession, root: str, version: int) -> None:
+    """Make ``version`` the newest one readers see under ``root``."""
     spark.range(1).select(F.lit(version).cast("long").alias("version")).write.mode("append").parquet(
         f"{root}/_versions"
     )
 
 
+def write_version(df: DataFrame, root: str, version: int) -> None:
+    """Write one complete version, then record it."""
+    write_panel(df, root, version)
+    record_version(df.sparkSession, root, version)
+
+
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     """Highest recorded version (below ``before`` if given), or None."""
     try:
@@ -74,6 +83,17 @@ class VersionPruner:
         while len(mine) > self._keep:
             self._delete(version_path(root, mine.pop(0)))
 
+    def wrote_panels(self, root: str, panels: tuple[str, ...], version: int) -> None:
+        """Like :meth:`wrote` for results that keep one folder per panel
+        under ``root`` and share its version record."""
+        mine = self._written.setdefault(root, [])
+        if version not in mine:
+            mine.append(version)
+        while len(mine) > self._keep:
+            old = mine.pop(0)
+            for p in panels:
+                self._delete(version_path(f"{root}/{p}", old))
+
     def _delete(self, path: str) -> None:
         jvm = self._spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
