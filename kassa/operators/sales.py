@@ -93,6 +93,23 @@ def conflicting_transaction_ids(sales: DataFrame) -> DataFrame:
     )
 
 
+def daily_sales(sales: DataFrame) -> DataFrame:
+    """Per sale date: clean lines, units (64-bit) and revenue, oldest first.
+
+    Dates with no clean line do not appear; the number of dates is bounded
+    by the calendar, so the final sort is cheap however many lines exist.
+    """
+    return (
+        sales.groupBy("transaction_date")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum(F.col("quantity").cast("long")).alias("units"),
+            F.sum("total_amount").alias("revenue"),
+        )
+        .orderBy("transaction_date")
+    )
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) over a view ``transactions_raw``, used by the tests.
 
@@ -136,3 +153,7 @@ CONFLICTING_TRANSACTION_IDS_SQL = f"""
 SELECT transaction_id, product, count(*) AS lines, count(DISTINCT price) AS distinct_prices,
        sum(total_amount) AS total_amount
 FROM {_CLEAN} GROUP BY transaction_id, product HAVING count(*) >= 2"""
+
+DAILY_SALES_SQL = f"""
+SELECT transaction_date, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units, sum(total_amount) AS revenue
+FROM {_CLEAN} GROUP BY transaction_date ORDER BY transaction_date"""

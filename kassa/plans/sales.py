@@ -121,3 +121,8 @@ def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt and product pairs with more than one distinct clean line."""
     return sales.conflicting_transaction_ids(_clean(spark, data_dir))
+
+
+def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, units and revenue per sale date."""
+    return sales.daily_sales(_clean(spark, data_dir))

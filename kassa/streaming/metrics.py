@@ -2,8 +2,8 @@
 
 Each metric is a streaming query whose result after every micro-batch
 equals its batch counterpart over all events received so far; no event is
-ever dropped for being late, because every refresh of the reference
-dashboard recomputed from all history.
+ever dropped for being late, exactly as a dashboard that recomputes from
+all history on every refresh would show it.
 
 * Headline KPIs, revenue by city and revenue by product keep Spark state
   keyed by city or product (a few rows per distinct key, however many
