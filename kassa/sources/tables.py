@@ -17,7 +17,15 @@ from kassa.schemas import CLEAN_SALE
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing everything there."""
+    """Write ``df`` as Parquet at ``path``, replacing everything there.
+
+    A partitioned write first rebalances the rows by the partition columns:
+    each task then writes few directories (no small-file explosion of
+    tasks x partitions), and adaptive execution splits the share of a hot
+    partition value over several tasks instead of one.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
