@@ -33,6 +33,18 @@ def to_event_time(c: Column) -> Column:
     return F.when(c.rlike(_EVENT_TIME_TEXT), c.try_cast("timestamp_ntz"))
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a ``TIMESTAMP_NTZ``.
+
+    Read off the value's own fields (date, hour, minute, second with
+    fraction), so no session time zone, and no daylight-saving gap or
+    overlap, can shift it.
+    """
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    minutes = days * 1440 + F.hour(ts) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 to ``ts`` (floor for fractions)."""
     return bucket_index(ts, 1)
@@ -41,10 +53,16 @@ def epoch_seconds(ts: Column) -> Column:
 def bucket_index(ts: Column, every_seconds: int) -> Column:
     """Number of the ``every_seconds`` bucket holding ``ts``."""
     width = F.lit(every_seconds * 1_000_000)
-    micros = F.timestamp_diff("MICROSECOND", epoch(), ts)
+    micros = epoch_micros(ts)
     return ((micros - F.pmod(micros, width)) / width).cast("long")
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from ``start`` to ``end`` (both ``TIMESTAMP_NTZ``),
+    truncated toward zero."""
+    return ((epoch_micros(end) - epoch_micros(start)) / F.lit(1_000_000)).cast("long")
+
+
 def bucket_start(index: Column, every_seconds: int) -> Column:
     """Start of bucket number ``index`` as ``TIMESTAMP_NTZ``."""
     return F.timestamp_add("SECOND", index * F.lit(every_seconds), epoch())

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kassa.functions.eventtime import to_event_time
+from kassa.functions.eventtime import seconds_between, to_event_time
 from kassa.operators.events import EVENT_TIME_SQL
 from kassa.schemas import EVENT, EVENT_COLUMNS
 
@@ -94,7 +94,7 @@ def ingest_file_report(drops: DataFrame) -> DataFrame:
         "unreadable",
         "first_event_time",
         "last_event_time",
-        F.timestamp_diff("SECOND", F.col("first_event_time"), F.col("dropped_at")).alias("max_lag_seconds"),
+        seconds_between(F.col("first_event_time"), F.col("dropped_at")).alias("max_lag_seconds"),
     )
 
 

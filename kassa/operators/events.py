@@ -81,8 +81,9 @@ def bucket_sums(events: DataFrame, every_seconds: int = TREND_SECONDS) -> DataFr
     least one event with a valid time.  ``bucket`` is the bucket number."""
     return (
         parse_event_time(events.select("price", "timestamp"))
-        .where(F.col("timestamp").isNotNull())
-        .groupBy(bucket_index(F.col("timestamp"), every_seconds).alias("bucket"))
+        .select("price", bucket_index(F.col("timestamp"), every_seconds).alias("bucket"))
+        .where(F.col("bucket").isNotNull())
+        .groupBy("bucket")
         .agg(F.coalesce(F.sum(usable_price(F.col("price"))), F.lit(0.0)).alias("revenue"))
     )
 
@@ -122,7 +123,14 @@ def fill_trend(
     """
     chunk = max(1, GRID_CHUNK_SECONDS // every_seconds)
     if start is None or end is None:
-        bounds = sparse.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi"))
+        # The bounds are taken from the sparse sums themselves, revenue
+        # included, so the optimizer can neither answer min and max straight
+        # from the scan nor prune the prices: both uses of the sparse sums
+        # are then the same plan, and its shuffle is computed once and
+        # reused instead of reading the input a second time.
+        bounds = sparse.agg(
+            F.min("bucket").alias("lo"), F.max("bucket").alias("hi"), F.sum("revenue").alias("revenue")
+        ).where(F.col("revenue").isNotNull())
     else:
         lo = int((start - _dt.datetime(1970, 1, 1)).total_seconds()) // every_seconds
         hi = -(-int((end - _dt.datetime(1970, 1, 1)).total_seconds()) // every_seconds) - 1

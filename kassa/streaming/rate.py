@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
+from kassa.functions.eventtime import epoch_micros
+
 PROGRESS_SCHEMA = (
     "batch_id long, batch_started string, input_rows long, duration_ms long, processed_rows_per_second double"
 )
@@ -53,7 +55,7 @@ class ProgressRecorder(StreamingQueryListener):
 def producer_rates(drops: DataFrame) -> DataFrame:
     """One row: landed files, non-blank lines, and lines and files landed per
     second over the span of landing times."""
-    span = F.timestamp_diff("MICROSECOND", F.min("dropped_at"), F.max("dropped_at")) / F.lit(1e6)
+    span = (epoch_micros(F.max("dropped_at")) - epoch_micros(F.min("dropped_at"))) / F.lit(1e6)
     events = F.count_if(~F.col("body").rlike(r"^\s*\z"))
     return drops.agg(
         F.count_distinct("file_name").alias("files"),

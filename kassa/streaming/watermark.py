@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kassa.functions.eventtime import epoch, to_event_time
+from kassa.functions.eventtime import bucket_index, epoch, epoch_micros, to_event_time
 from kassa.functions.money import usable_price
 from kassa.operators.events import TREND_SECONDS, fill_trend
 
@@ -29,7 +29,7 @@ def watermarked_trend(stream: DataFrame, delay: str = DEFAULT_DELAY, every_secon
     """Final per-bucket revenue of a stream of raw events."""
     local = to_event_time(F.col("timestamp"))
     timed = stream.select(
-        F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch(), local)).alias("event_time"),
+        F.timestamp_micros(epoch_micros(local)).alias("event_time"),
         usable_price(F.col("price")).alias("price"),
     ).where(F.col("event_time").isNotNull())
     buckets = (
@@ -64,6 +64,5 @@ def run_watermarked_trend(
 def read_final_trend(spark: SparkSession, out_dir: str, every_seconds: int = TREND_SECONDS) -> DataFrame:
     """The final buckets so far, dense between the first and last of them."""
     final = spark.read.schema(FINAL_BUCKETS).parquet(out_dir)
-    micros = F.timestamp_diff("MICROSECOND", epoch(), F.col("bucket_start"))
-    sparse = final.select((micros / F.lit(every_seconds * 1_000_000)).cast("long").alias("bucket"), "revenue")
+    sparse = final.select(bucket_index(F.col("bucket_start"), every_seconds).alias("bucket"), "revenue")
     return fill_trend(sparse, every_seconds)

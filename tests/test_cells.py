@@ -90,3 +90,28 @@ def test_dollar_label_truncates_toward_zero(spark):
 def test_usable_price_skips_nan(spark):
     got = _one_col(spark, [1.5, float("nan"), None, -2.0], usable_price, "x double")
     assert got == [1.5, None, None, -2.0]
+
+
+def test_buckets_ignore_daylight_saving(spark):
+    from kassa.operators.drops import ingest_file_report
+    from kassa.operators.events import revenue_trend
+    from kassa.schemas import EVENT
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 02:00-03:00 on 2026-03-08 does not exist in New York; the event
+        # clock has no zone, so the hour is still there.
+        rows = [(1, "a", 1.0, "c", "2026-03-08 01:59:55"), (1, "a", 2.0, "c", "2026-03-08 03:00:05")]
+        trend = revenue_trend(spark.createDataFrame(rows, EVENT)).collect()
+        drops = spark.createDataFrame(
+            [("f", dt.datetime(2026, 3, 8, 3, 0, 0), 1, '{"timestamp": "2026-03-08 01:59:59"}')],
+            "file_name string, dropped_at timestamp_ntz, line_no int, body string",
+        )
+        lag = ingest_file_report(drops).first().max_lag_seconds
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert len(trend) == 362
+    assert trend[0].bucket_start == dt.datetime(2026, 3, 8, 1, 59, 50)
+    assert trend[-1].bucket_start == dt.datetime(2026, 3, 8, 3, 0, 0)
+    assert lag == 3601

@@ -61,3 +61,19 @@ ALL = [getattr(sales_plans, n) for n in (
 def test_no_python_in_queries(spark, folder, query):
     plan = _plan(query(spark, folder))
     assert "EvalPython" not in plan and "MapInPandas" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_dense_trend_reads_the_log_once(spark, folder):
+    df = event_plans.revenue_trend(spark, folder)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+    assert final.count("FileScan parquet") == 1
+
+
+def test_share_total_reuses_the_category_aggregate(spark, folder):
+    df = sales_plans.category_revenue_share(spark, folder)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
