@@ -164,15 +164,18 @@ def _raw_variants(raw: DataFrame) -> DataFrame:
 
 def _spread_copies(rows: DataFrame, count_col: str, chunk_rows: int = COPY_CHUNK_ROWS) -> DataFrame:
     """Emit each row ``count_col`` times, in chunks of at most ``chunk_rows``
-    that are shuffled apart before being expanded."""
+    that are shuffled apart before being expanded.  The copies carry their
+    chunk number ``_chunk`` and their number ``_copy`` (from 1) in it."""
     chunks = rows.select(
         "*", F.explode(F.sequence(F.lit(0), F.floor((F.col(count_col) - 1) / chunk_rows).cast("long"))).alias("_chunk")
     )
     spread = chunks.repartition(*[F.col(c) for c in chunks.columns if c != count_col])
     size = F.least(F.lit(chunk_rows).cast("long"), F.col(count_col) - F.col("_chunk") * chunk_rows)
     return spread.select(
-        *[c for c in rows.columns if c != count_col], F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_copy")
-    ).drop("_copy")
+        *[c for c in rows.columns if c != count_col],
+        "_chunk",
+        F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_copy"),
+    )
 
 
 def rejected_rows(raw: DataFrame, chunk_rows: int = COPY_CHUNK_ROWS) -> DataFrame:
@@ -182,17 +185,24 @@ def rejected_rows(raw: DataFrame, chunk_rows: int = COPY_CHUNK_ROWS) -> DataFram
 
     Of k lines with equal typed values one is judged by the rules and k - 1
     are duplicates.  Together with the clean lines they account for every
-    input line.
+    input line.  Each distinct raw line is expanded once into all of its
+    removed copies, the first one carrying the survivor's reason when the
+    survivor itself is rejected, so the input is read and grouped once.
     """
     v = _raw_variants(raw)
-    raw_out = [F.col(f"raw_{c}").alias(c) for c in SALE_COLUMNS]
-    judged = v.where(F.col("survivor") & F.col("reason").isNotNull()).select(*raw_out, "reason")
-    copies = v.select(
-        *raw_out,
-        F.lit("duplicate").alias("reason"),
-        (F.col("n") - F.when(F.col("survivor"), 1).otherwise(0)).cast("long").alias("copies"),
-    ).where(F.col("copies") > 0)
-    return judged.unionByName(_spread_copies(copies, "copies", chunk_rows))
+    judged = F.col("survivor") & F.col("reason").isNotNull()
+    removed = (
+        F.col("n") - F.when(F.col("survivor"), 1).otherwise(0) + F.when(judged, 1).otherwise(0)
+    ).cast("long")
+    rows = v.select(
+        *[F.col(f"raw_{c}").alias(c) for c in SALE_COLUMNS],
+        F.when(judged, F.col("reason")).alias("_first_reason"),
+        removed.alias("_removed"),
+    ).where(F.col("_removed") > 0)
+    first = (F.col("_chunk") == 0) & (F.col("_copy") == 1) & F.col("_first_reason").isNotNull()
+    return _spread_copies(rows, "_removed", chunk_rows).select(
+        *SALE_COLUMNS, F.when(first, F.col("_first_reason")).otherwise(F.lit("duplicate")).alias("reason")
+    )
 
 
 def rejection_reason_counts(raw: DataFrame) -> DataFrame:

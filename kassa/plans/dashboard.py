@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kassa.operators import events
 from kassa.session import run_folder
 from kassa.sources.event_log import read_event_log
-from kassa.streaming.publish import latest_version
+from kassa.streaming.publish import latest_version, record_version
 
 REFRESH_SECONDS = 5.0
 
@@ -38,9 +38,7 @@ def refresh(spark: SparkSession, log_dir: str, out_root: str, version: int) -> N
     """Recompute every panel from the log and publish them as ``version``."""
     for name, df in panels(read_event_log(spark, log_dir)).items():
         df.write.mode("overwrite").parquet(f"{out_root}/{name}/v={version}")
-    spark.range(1).select(F.lit(version).cast("long").alias("version")).write.mode("append").parquet(
-        f"{out_root}/_versions"
-    )
+    record_version(spark, out_root, version)
 
 
 def read_dashboard(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:

@@ -2,7 +2,7 @@
 
 A streaming metric is published by ``foreachBatch``: batch ``n`` writes its
 whole result to ``<root>/v=<n>`` (replacing a partial write of an earlier
-attempt at the same batch) and then appends ``n`` to ``<root>/_versions``.
+attempt at the same batch) and then records ``n`` under ``<root>/_versions``.
 Readers take the highest recorded version, so they only ever see complete
 results, and replaying a batch after a failure rewrites the same version
 with the same content.  Versions older than the last few that the running
@@ -28,10 +28,18 @@ def write_panel(df: DataFrame, root: str, version: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, version))
 
 
+def record_path(root: str, version: int) -> str:
+    return f"{root}/_versions/version={version}"
+
+
 def record_version(spark: SparkSession, root: str, version: int) -> None:
-    """Make ``version`` the newest one readers see under ``root``."""
-    spark.range(1).select(F.lit(version).cast("long").alias("version")).write.mode("append").parquet(
-        f"{root}/_versions"
+    """Make ``version`` the newest one readers see under ``root``.
+
+    Each record is its own small folder, so old records can be removed with
+    their versions and the record stays as small as the retained history.
+    """
+    spark.range(1).select(F.lit(version).cast("long").alias("recorded")).write.mode("overwrite").parquet(
+        record_path(root, version)
     )
 
 
@@ -44,7 +52,7 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     """Highest recorded version (below ``before`` if given), or None."""
     try:
-        versions = spark.read.schema("version long").parquet(f"{root}/_versions")
+        versions = spark.read.schema("recorded long, version long").parquet(f"{root}/_versions")
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -81,7 +89,9 @@ class VersionPruner:
         if version not in mine:
             mine.append(version)
         while len(mine) > self._keep:
-            self._delete(version_path(root, mine.pop(0)))
+            old = mine.pop(0)
+            self._delete(record_path(root, old))
+            self._delete(version_path(root, old))
 
     def wrote_panels(self, root: str, panels: tuple[str, ...], version: int) -> None:
         """Like :meth:`wrote` for results that keep one folder per panel
@@ -91,6 +101,7 @@ class VersionPruner:
             mine.append(version)
         while len(mine) > self._keep:
             old = mine.pop(0)
+            self._delete(record_path(root, old))
             for p in panels:
                 self._delete(version_path(f"{root}/{p}", old))
 

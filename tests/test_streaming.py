@@ -161,3 +161,17 @@ def test_files_per_trigger_cap(spark, scratch, cap):
     q = ingest.ingest_events(spark, landing, os.path.join(scratch, "log"), os.path.join(scratch, "ckpt"), cap, None)
     q.awaitTermination()
     assert q.lastProgress["batchId"] == (3 + cap - 1) // cap - 1
+
+
+def test_old_versions_are_pruned(spark, scratch):
+    rows = [(i, "Lamp", float(i), "Oslo", f"2026-02-01 00:00:{i:02d}") for i in range(6)]
+    stream = _stage(spark, rows, os.path.join(scratch, "in"), 6)
+    out = os.path.join(scratch, "out")
+    q = metrics.running_kpis(stream, out, os.path.join(scratch, "ckpt"), trigger=None)
+    q.awaitTermination()
+    assert q.lastProgress["batchId"] == 5
+    kept = sorted(d for d in os.listdir(out) if d.startswith("v="))
+    records = sorted(os.listdir(os.path.join(out, "_versions")))
+    assert kept == ["v=3", "v=4", "v=5"]
+    assert [r for r in records if r.startswith("version=")] == ["version=3", "version=4", "version=5"]
+    assert metrics.read_kpis(spark, out).first().total_revenue == 15.0
