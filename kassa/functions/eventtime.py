@@ -45,11 +45,6 @@ def epoch_micros(ts: Column) -> Column:
     return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
 
 
-def epoch_seconds(ts: Column) -> Column:
-    """Whole seconds from 1970-01-01 00:00:00 to ``ts`` (floor for fractions)."""
-    return bucket_index(ts, 1)
-
-
 def bucket_index(ts: Column, every_seconds: int) -> Column:
     """Number of the ``every_seconds`` bucket holding ``ts``."""
     width = F.lit(every_seconds * 1_000_000)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.operators import sales
-from kassa.operators.cleaning import clean_sales
+from kassa.operators.cleaning import clean_sales, rejected_rows
 from kassa.schemas import CLEAN_SALE
 from kassa.sources.sales_csv import export_csv, read_csv_export
 from kassa.sources.tables import read_table, write_table
@@ -54,14 +54,28 @@ def write_clean_layer(spark: SparkSession, raw: DataFrame, root: str) -> DataFra
     return read_table(spark, clean_path(root), CLEAN_SALE)
 
 
-def run_batch(spark: SparkSession, raw: DataFrame, root: str) -> BatchResult:
+def quarantine_path(root: str) -> str:
+    return f"{root}/quarantine/rejected_rows"
+
+
+def write_quarantine(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
+    """Write every removed raw line with the first rule it breaks to the
+    quarantine table, replacing it; return the table as written."""
+    write_table(rejected_rows(raw), quarantine_path(root))
+    return read_table(spark, quarantine_path(root))
+
+
+def run_batch(spark: SparkSession, raw: DataFrame, root: str, quarantine: bool = False) -> BatchResult:
     """Raw sales lines (seven text columns) to the clean and curated layers.
 
     Writes ``clean/parquet``, ``clean/partitioned_by_category``,
     ``curated/category_revenue``, ``curated/top_products`` (top 5) and
-    ``curated/avg_transaction``.
+    ``curated/avg_transaction``; with ``quarantine`` also
+    ``quarantine/rejected_rows``.
     """
     clean = write_clean_layer(spark, raw, root)
+    if quarantine:
+        write_quarantine(spark, raw, root)
     write_table(clean, partitioned_path(root), partition_by=["category"])
     write_table(sales.revenue_by_category(clean), f"{root}/curated/category_revenue")
     write_table(sales.top_products(clean, 5), f"{root}/curated/top_products")

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kassa.functions.cells import typed_sales
 from kassa.operators import cleaning, sales
+from kassa.plans import jobs
 from kassa.plans.inputs import transactions_raw
+from kassa.session import run_folder
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +56,10 @@ def row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every removed raw line with the first rule it breaks."""
-    return cleaning.rejected_rows(transactions_raw(spark, data_dir))
+    """Every removed raw line with the first rule it breaks, written to a
+    quarantine table and read back from it."""
+    root = run_folder(spark, "rejected_rows_quarantine")
+    return jobs.write_quarantine(spark, transactions_raw(spark, data_dir), root)
 
 
 def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,8 +110,10 @@ def test_batch_job_outputs_and_rerun(spark, scratch):
         SALE_RAW,
     )
     for _ in range(2):
-        result = jobs.run_batch(spark, raw, scratch)
+        result = jobs.run_batch(spark, raw, scratch, quarantine=True)
     assert (result.raw_rows, result.clean_rows, result.removed_rows) == (3, 1, 2)
+    reasons = sorted(r.reason for r in spark.read.parquet(jobs.quarantine_path(scratch)).collect())
+    assert reasons == ["duplicate", "not_positive"]
     for sub in ("clean/parquet", "clean/partitioned_by_category", "curated/category_revenue",
                 "curated/top_products", "curated/avg_transaction"):
         assert spark.read.parquet(os.path.join(scratch, sub)).count() == 1
