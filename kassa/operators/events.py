@@ -76,6 +76,17 @@ def revenue_by(events: DataFrame, key: str) -> DataFrame:
     )
 
 
+def revenue_by_city_and_product(events: DataFrame) -> DataFrame:
+    """Revenue per (city, product) pair with both keys present, highest
+    first, ties by city then product; no limit."""
+    return (
+        events.where(F.col("city").isNotNull() & F.col("product").isNotNull())
+        .groupBy("city", "product")
+        .agg(F.coalesce(F.sum(usable_price(F.col("price"))), F.lit(0.0)).alias("revenue"))
+        .orderBy(F.desc("revenue"), F.asc("city"), F.asc("product"))
+    )
+
+
 def bucket_sums(events: DataFrame, every_seconds: int = TREND_SECONDS) -> DataFrame:
     """Sparse trend: ``(bucket, revenue)`` for every bucket that holds at
     least one event with a valid time.  ``bucket`` is the bucket number."""
@@ -255,6 +266,11 @@ REVENUE_BY_PRODUCT_SQL = f"""
 SELECT product, coalesce(sum({USABLE_PRICE_SQL}), 0.0) AS revenue
 FROM event_log WHERE product IS NOT NULL GROUP BY product ORDER BY revenue DESC, product ASC"""
 
+CITY_PRODUCT_REVENUE_SQL = f"""
+SELECT city, product, coalesce(sum({USABLE_PRICE_SQL}), 0.0) AS revenue
+FROM event_log WHERE city IS NOT NULL AND product IS NOT NULL GROUP BY city, product
+ORDER BY revenue DESC, city ASC, product ASC"""
+
 REVENUE_TREND_SQL = f"""
 WITH timed AS (
   SELECT {EVENT_TIME_SQL} AS ts, {USABLE_PRICE_SQL} AS price FROM event_log

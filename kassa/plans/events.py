@@ -39,6 +39,11 @@ def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.revenue_by(event_log(spark, data_dir), "product")
 
 
+def city_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per city and product, highest first."""
+    return events.revenue_by_city_and_product(event_log(spark, data_dir))
+
+
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense 10-second revenue trend from the first to the last event."""
     return events.revenue_trend(event_log(spark, data_dir))

@@ -120,6 +120,7 @@ EVENT_QUERIES = [
     ("kpi_labels", events.KPI_LABELS_SQL, False),
     ("revenue_by_city", events.REVENUE_BY_CITY_SQL, True),
     ("revenue_by_product", events.REVENUE_BY_PRODUCT_SQL, True),
+    ("city_product_revenue", events.CITY_PRODUCT_REVENUE_SQL, True),
     ("revenue_trend", events.REVENUE_TREND_SQL, True),
     ("revenue_trend_bounded", events.REVENUE_TREND_BOUNDED_SQL, True),
     ("latest_events", events.LATEST_EVENTS_SQL, True),
