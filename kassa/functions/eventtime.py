@@ -2,8 +2,8 @@
 
 Event times are local wall-clock text without a zone.  They are parsed to
 ``TIMESTAMP_NTZ`` so that no session time zone ever shifts them.  Buckets
-are counted in whole seconds since 1970-01-01 00:00:00 of that clock, so a
-10-second bucket starts at second 0, 10, ..., 50 of every minute.
+are aligned to that clock, so a 10-second bucket starts at second 0, 10,
+..., 50 of every minute, and all arithmetic on them stays zone-free.
 """
 
 from __future__ import annotations
@@ -45,11 +45,15 @@ def epoch_micros(ts: Column) -> Column:
     return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
 
 
-def bucket_index(ts: Column, every_seconds: int) -> Column:
-    """Number of the ``every_seconds`` bucket holding ``ts``."""
-    width = F.lit(every_seconds * 1_000_000)
-    micros = epoch_micros(ts)
-    return ((micros - F.pmod(micros, width)) / width).cast("long")
+def bucket_of(ts: Column, every_seconds: int) -> Column:
+    """Start of the ``every_seconds`` bucket holding ``ts`` (a
+    ``TIMESTAMP_NTZ``), aligned to the clock.
+
+    Spark's tumbling window computes it on the value's own microseconds, so
+    it is time-zone independent; rows with a null time are left out by the
+    window itself.  Use it as a top-level column of a ``select``.
+    """
+    return F.window(ts, f"{every_seconds} seconds").start
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -58,6 +62,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return ((epoch_micros(end) - epoch_micros(start)) / F.lit(1_000_000)).cast("long")
 
 
-def bucket_start(index: Column, every_seconds: int) -> Column:
-    """Start of bucket number ``index`` as ``TIMESTAMP_NTZ``."""
-    return F.timestamp_add("SECOND", index * F.lit(every_seconds), epoch())
+def day_of(ts: Column) -> Column:
+    """Midnight starting the day of a ``TIMESTAMP_NTZ``."""
+    return ts.cast("date").cast("timestamp_ntz")
+
+
+def seconds(n: int) -> Column:
+    """A day-time interval of ``n`` seconds."""
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(n))

@@ -8,8 +8,8 @@ per-city (per-product) ranking while still counted in the headline KPIs.
 The dense revenue trend is the one operator that needs more than a plain
 aggregate: Spark's time windows only produce buckets that hold events, so
 the empty buckets in between are generated from the first and last bucket.
-The grid is generated in one-day chunks spread over tasks, never as one
-big array in one task.
+The grid is generated one day per row, spread over tasks, never as one big
+array in one task.
 """
 
 from __future__ import annotations
@@ -19,14 +19,12 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kassa.functions.eventtime import bucket_index, bucket_start, to_event_time
+from kassa.functions.eventtime import bucket_of, day_of, seconds, to_event_time
 from kassa.functions.money import dollar_label, usable_price
 from kassa.schemas import EVENT_COLUMNS
 
 TREND_SECONDS = 10
 LATEST_N = 30
-# Buckets generated per grid chunk: one day of 10-second buckets.
-GRID_CHUNK_SECONDS = 86_400
 
 
 def parse_event_time(events: DataFrame, col: str = "timestamp") -> DataFrame:
@@ -88,36 +86,36 @@ def revenue_by_city_and_product(events: DataFrame) -> DataFrame:
 
 
 def bucket_sums(events: DataFrame, every_seconds: int = TREND_SECONDS) -> DataFrame:
-    """Sparse trend: ``(bucket, revenue)`` for every bucket that holds at
-    least one event with a valid time.  ``bucket`` is the bucket number."""
-    return (
-        parse_event_time(events.select("price", "timestamp"))
-        .select("price", bucket_index(F.col("timestamp"), every_seconds).alias("bucket"))
-        .where(F.col("bucket").isNotNull())
-        .groupBy("bucket")
-        .agg(F.coalesce(F.sum(usable_price(F.col("price"))), F.lit(0.0)).alias("revenue"))
+    """Sparse trend: ``(bucket_start, revenue)`` for every bucket that holds
+    at least one event with a valid time.
+
+    The key is made non-nullable (the window already drops null times), so
+    the optimizer adds no null filter that would parse every time again.
+    """
+    timed = parse_event_time(events.select("price", "timestamp"))
+    keyed = timed.select("price", bucket_of(F.col("timestamp"), every_seconds).alias("bucket_start"))
+    return keyed.groupBy(F.coalesce("bucket_start", _ntz(_dt.datetime(1970, 1, 1))).alias("bucket_start")).agg(
+        F.coalesce(F.sum(usable_price(F.col("price"))), F.lit(0.0)).alias("revenue")
     )
 
 
-def bucket_grid(bounds: DataFrame, chunk_buckets: int) -> DataFrame:
-    """Every bucket number from ``lo`` to ``hi`` of the rows of ``bounds``.
+def bucket_grid(bounds: DataFrame, every_seconds: int) -> DataFrame:
+    """Every bucket start from ``lo`` to ``hi`` of the rows of ``bounds``,
+    with the ``day`` it falls in.
 
-    Chunks of ``chunk_buckets`` numbers are listed first, shuffled apart and
-    only then expanded, so a long range is generated by many tasks.
+    Days are listed first, range-partitioned and only then expanded into
+    their buckets, so a long range is generated by many tasks; and sorting
+    the result by (day, bucket) needs no further shuffle, because each
+    partition already holds consecutive days in order.
     """
-    chunks = bounds.where(F.col("lo").isNotNull()).select(
-        "lo",
-        "hi",
-        F.explode(
-            F.sequence(
-                F.floor(F.col("lo") / chunk_buckets).cast("long"),
-                F.floor(F.col("hi") / chunk_buckets).cast("long"),
-            )
-        ).alias("chunk"),
+    days = bounds.select(
+        "lo", "hi", F.explode(F.sequence(day_of(F.col("lo")), day_of(F.col("hi")), seconds(86_400))).alias("day")
+    )
+    first = F.greatest(F.col("lo"), F.col("day"))
+    last = F.least(F.col("hi"), F.col("day") + seconds(86_400 - every_seconds))
+    return days.repartitionByRange("day").select(
+        "day", F.explode(F.sequence(first, last, seconds(every_seconds))).alias("bucket_start")
     )
-    first = F.greatest(F.col("lo"), F.col("chunk") * chunk_buckets)
-    last = F.least(F.col("hi"), F.col("chunk") * chunk_buckets + (chunk_buckets - 1))
-    return chunks.repartition("chunk").select(F.explode(F.sequence(first, last)).alias("bucket"))
 
 
 def fill_trend(
@@ -126,13 +124,15 @@ def fill_trend(
     start: _dt.datetime | None = None,
     end: _dt.datetime | None = None,
 ) -> DataFrame:
-    """Dense trend from sparse ``(bucket, revenue)`` rows.
+    """Dense trend from sparse ``(bucket_start, revenue)`` rows.
 
     Without bounds the grid runs from the first to the last bucket present;
     with bounds it covers ``[start, end)`` and buckets outside are dropped.
     Rows are ``(bucket_start, revenue)`` in bucket order, empty buckets 0.0.
+    The width must divide a day, so that buckets never straddle midnight.
     """
-    chunk = max(1, GRID_CHUNK_SECONDS // every_seconds)
+    if 86_400 % every_seconds:
+        raise ValueError("the bucket width must divide a day")
     if start is None or end is None:
         # The bounds are taken from the sparse sums themselves, revenue
         # included, so the optimizer can neither answer min and max straight
@@ -140,23 +140,23 @@ def fill_trend(
         # are then the same plan, and its shuffle is computed once and
         # reused instead of reading the input a second time.
         bounds = sparse.agg(
-            F.min("bucket").alias("lo"), F.max("bucket").alias("hi"), F.sum("revenue").alias("revenue")
+            F.min("bucket_start").alias("lo"), F.max("bucket_start").alias("hi"), F.sum("revenue").alias("revenue")
         ).where(F.col("revenue").isNotNull())
     else:
-        lo = int((start - _dt.datetime(1970, 1, 1)).total_seconds()) // every_seconds
-        hi = -(-int((end - _dt.datetime(1970, 1, 1)).total_seconds()) // every_seconds) - 1
-        sparse = sparse.where(F.col("bucket").between(lo, hi))
-        bounds = sparse.sparkSession.range(1).select(
-            F.lit(lo).cast("long").alias("lo"), F.lit(hi).cast("long").alias("hi")
-        ).where(F.col("lo") <= F.col("hi"))
-    grid = bucket_grid(bounds, chunk)
-    return (
-        grid.join(sparse, "bucket", "left")
-        .select(
-            bucket_start(F.col("bucket"), every_seconds).alias("bucket_start"),
-            F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"),
+        epoch = _dt.datetime(1970, 1, 1)
+        lo = epoch + _dt.timedelta(seconds=int((start - epoch).total_seconds()) // every_seconds * every_seconds)
+        hi_index = -(-int((end - epoch).total_seconds()) // every_seconds) - 1
+        hi = epoch + _dt.timedelta(seconds=hi_index * every_seconds)
+        sparse = sparse.where(F.col("bucket_start").between(_ntz(lo), _ntz(hi)))
+        bounds = sparse.sparkSession.range(1).select(_ntz(lo).alias("lo"), _ntz(hi).alias("hi")).where(
+            F.col("lo") <= F.col("hi")
         )
-        .orderBy("bucket_start")
+    grid = bucket_grid(bounds, every_seconds)
+    return (
+        grid.join(sparse, "bucket_start", "left")
+        .select("day", "bucket_start", F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"))
+        .orderBy("day", "bucket_start")
+        .drop("day")
     )
 
 

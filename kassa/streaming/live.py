@@ -54,7 +54,7 @@ def fold_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int,
             "by_product": _merge_keyed(
                 previous["by_product"], keyed_state(batch, "product"), "product", ["n", "revenue", "priced"]
             ),
-            "trend": _merge_keyed(previous["trend"], trend_state(batch), "bucket", ["revenue"]),
+            "trend": _merge_keyed(previous["trend"], trend_state(batch), "bucket_start", ["revenue"]),
             "latest": merge_latest(previous["latest"], batch, n_latest),
         }
         for p in PANELS:

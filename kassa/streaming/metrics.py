@@ -27,15 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kassa.functions.eventtime import bucket_index
 from kassa.functions.money import usable_price
-from kassa.operators.events import LATEST_N, TREND_SECONDS, fill_trend, latest_order, parse_event_time
+from kassa.operators.events import LATEST_N, TREND_SECONDS, bucket_sums, fill_trend, latest_order, parse_event_time
 from kassa.schemas import EVENT_COLUMNS, TIMED_EVENT
 from kassa.streaming.publish import VersionPruner, latest_version, read_latest, read_version, write_version
 
 CITY_STATE = "city string, n bigint, revenue double, priced bigint"
 KPI_SCHEMA = "total_transactions bigint, total_revenue double, avg_transaction double, unique_cities bigint"
-TREND_STATE = "bucket bigint, revenue double"
+TREND_STATE = "bucket_start timestamp_ntz, revenue double"
 
 
 def _start(
@@ -142,10 +141,7 @@ def read_ranking(spark: SparkSession, out_root: str, key: str) -> DataFrame:
 
 def trend_state(stream: DataFrame, every_seconds: int = TREND_SECONDS) -> DataFrame:
     """Revenue per non-empty bucket of events with a valid time."""
-    timed = parse_event_time(stream.select("price", "timestamp")).where(F.col("timestamp").isNotNull())
-    return timed.groupBy(bucket_index(F.col("timestamp"), every_seconds).alias("bucket")).agg(
-        F.coalesce(F.sum(usable_price(F.col("price"))), F.lit(0.0)).alias("revenue")
-    )
+    return bucket_sums(stream, every_seconds)
 
 
 def running_trend(

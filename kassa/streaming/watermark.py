@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kassa.functions.eventtime import bucket_index, epoch, epoch_micros, to_event_time
+from kassa.functions.eventtime import epoch, epoch_micros, to_event_time
 from kassa.functions.money import usable_price
 from kassa.operators.events import TREND_SECONDS, fill_trend
 
@@ -64,5 +64,4 @@ def run_watermarked_trend(
 def read_final_trend(spark: SparkSession, out_dir: str, every_seconds: int = TREND_SECONDS) -> DataFrame:
     """The final buckets so far, dense between the first and last of them."""
     final = spark.read.schema(FINAL_BUCKETS).parquet(out_dir)
-    sparse = final.select(bucket_index(F.col("bucket_start"), every_seconds).alias("bucket"), "revenue")
-    return fill_trend(sparse, every_seconds)
+    return fill_trend(final, every_seconds)

@@ -6,7 +6,7 @@ import math
 from pyspark.sql import functions as F
 
 from kassa.functions.cells import present, to_price, to_quantity, to_sale_date
-from kassa.functions.eventtime import bucket_index, bucket_start, to_event_time
+from kassa.functions.eventtime import bucket_of, to_event_time
 from kassa.functions.money import dollar_label, usable_price
 
 
@@ -74,7 +74,7 @@ def test_event_time_ignores_session_time_zone(spark):
 
 def test_buckets_align_to_the_clock(spark):
     df = spark.createDataFrame([("2026-02-01 00:00:09.999",), ("2026-02-01 00:00:10",), ("1969-12-31 23:59:55",)], "s string")
-    rows = df.select(bucket_start(bucket_index(to_event_time(F.col("s")), 10), 10).alias("b")).collect()
+    rows = df.select(bucket_of(to_event_time(F.col("s")), 10).alias("b")).collect()
     assert [r.b for r in rows] == [
         dt.datetime(2026, 2, 1, 0, 0, 0),
         dt.datetime(2026, 2, 1, 0, 0, 10),
