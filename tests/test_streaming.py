@@ -175,3 +175,26 @@ def test_old_versions_are_pruned(spark, scratch):
     assert kept == ["v=3", "v=4", "v=5"]
     assert [r for r in records if r.startswith("version=")] == ["version=3", "version=4", "version=5"]
     assert metrics.read_kpis(spark, out).first().total_revenue == 15.0
+
+
+def test_metrics_resume_from_checkpoint(spark, scratch):
+    first = [(1, "Lamp", 1.0, "Oslo", "2026-02-01 00:00:01"), (2, "Mug", 2.0, "Bergen", "2026-02-01 00:00:12")]
+    later = [(3, "Lamp", 4.0, "Oslo", "2026-02-01 00:00:05")]  # late: revises the first bucket
+    src = os.path.join(scratch, "in")
+    spark.createDataFrame(first, EVENT).coalesce(1).write.parquet(os.path.join(src, "a"))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    lout, lckpt = os.path.join(scratch, "lout"), os.path.join(scratch, "lckpt")
+
+    def run():
+        stream = spark.readStream.schema(EVENT).parquet(os.path.join(src, "*"))
+        for q in (metrics.running_trend(stream, out, ckpt, trigger=None),
+                  metrics.running_latest(stream, lout, lckpt, trigger=None, n=2)):
+            q.awaitTermination()
+
+    run()
+    spark.createDataFrame(later, EVENT).coalesce(1).write.parquet(os.path.join(src, "b"))
+    run()
+    run()  # nothing new: nothing changes
+    everything = spark.createDataFrame(first + later, EVENT)
+    assert _same(metrics.read_trend(spark, out).collect(), events.revenue_trend(everything).collect())
+    assert _same(metrics.read_latest_events(spark, lout).collect(), events.latest_events(everything, 2).collect())
