@@ -93,8 +93,8 @@ SERVING_SCHEMAS = {
 
 
 def serving_tables(clean: DataFrame) -> dict[str, tuple[DataFrame, bool]]:
-    """The four serving tables and whether each is a bounded ranking kept
-    in rank order in one file."""
+    """The four serving tables and whether each is a ranking whose order is
+    part of the output."""
     return {
         "total_revenue": (sales.total_revenue(clean), True),
         "top_products": (sales.top_products(clean, 10), True),
@@ -109,9 +109,9 @@ def publish_kpis(spark: SparkSession, root: str) -> DataFrame:
     of data ``rows`` written, counted from the files."""
     clean = read_table(spark, clean_path(root), CLEAN_SALE)
     counts = []
-    for name, (table, single_file) in serving_tables(clean).items():
+    for name, (table, ranked) in serving_tables(clean).items():
         path = f"{root}/serving/{name}"
-        export_csv(table, path, single_file=single_file)
+        export_csv(table, path, ranked=ranked)
         written = read_csv_export(spark, path, SERVING_SCHEMAS[name])
         counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows"))
     out = counts[0]

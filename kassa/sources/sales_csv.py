@@ -40,13 +40,21 @@ def read_sales_csv(
     )
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+# A ranked table up to this many rows is written as one file in rank order.
+SINGLE_FILE_ROWS = 1_000_000
+
+
+def export_csv(df: DataFrame, path: str, ranked: bool = False, single_file_rows: int = SINGLE_FILE_ROWS) -> None:
     """Write ``df`` as CSV with a header line, replacing the target.
 
-    ``single_file`` keeps a ranked table in one file in rank order; use it
-    only for tables of bounded size (a top n, a ranking of categories).
+    A ``ranked`` table (already sorted) keeps its order: when it has at most
+    ``single_file_rows`` rows, it is written as one file; a larger one is
+    written as the sorted, range-partitioned parts, whose file names follow
+    the rank order.  The size is counted before the choice, never assumed.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df
+    if ranked and df.count() <= single_file_rows:
+        out = df.coalesce(1)
     out.write.mode("overwrite").options(**CSV_OPTIONS).option("header", True).csv(path)
 
 

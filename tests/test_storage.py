@@ -75,10 +75,17 @@ def test_csv_export_roundtrip(spark, scratch):
     df = spark.createDataFrame(
         [("a, b", 3.0), ('say "hi"', 2.0), (None, 1.5), ("Électro ", 1.0)], "category string, category_revenue double"
     )
-    export_csv(df.limit(1), path, single_file=True)
-    export_csv(df.orderBy(F.desc("category_revenue")), path, single_file=True)
+    export_csv(df.limit(1), path, ranked=True)
+    export_csv(df.orderBy(F.desc("category_revenue")), path, ranked=True)
     back = [tuple(r) for r in read_csv_export(spark, path, "category string, category_revenue double").collect()]
     assert back == [("a, b", 3.0), ('say "hi"', 2.0), (None, 1.5), ("Électro ", 1.0)]
+    # Above the single-file size the ranked parts are named in rank order.
+    big = os.path.join(scratch, "big")
+    export_csv(df.repartition(3).orderBy(F.desc("category_revenue")), big, ranked=True, single_file_rows=2)
+    parts = sorted(f for f in os.listdir(big) if f.startswith("part-"))
+    in_name_order = [tuple(r) for p in parts for r in read_csv_export(
+        spark, os.path.join(big, p), "category string, category_revenue double").collect()]
+    assert in_name_order == back
 
 
 def test_event_log_snapshot(spark, scratch):
