@@ -20,3 +20,38 @@ def dollar_label(c: Column) -> Column:
     -3.7 -> ``$-3``).  Null stays null."""
     whole = F.when(c >= 0, F.floor(c)).otherwise(F.ceil(c))
     return F.concat(F.lit("$"), whole.cast("string"))
+
+
+# Money is summed exactly, to 1/10,000, so that a sum never depends on the
+# order in which partitions are combined; the result is the double nearest
+# to that exact sum.
+EXACT_MONEY = "decimal(38,4)"
+
+
+def money_sum(c: Column) -> Column:
+    """Order-independent sum of money amounts, as a double.
+
+    Amounts are summed as decimals; a group holding an amount no decimal
+    can hold (infinite, or beyond 10^34) falls back to the double sum, so
+    such values still show as they are.  Null when there are no amounts.
+    """
+    exact = c.try_cast(EXACT_MONEY)
+    return F.when(F.max(c.isNotNull() & exact.isNull()), F.sum(c)).otherwise(F.sum(exact).cast("double"))
+
+
+def money_avg(c: Column) -> Column:
+    """Mean of the non-null amounts: the exact sum over their count."""
+    return F.try_divide(money_sum(c), F.count(c))
+
+
+def money_sum_sql(x: str) -> str:
+    """The same sum in DuckDB SQL, for reference queries."""
+    return (
+        f"CASE WHEN bool_or(({x}) IS NOT NULL AND TRY_CAST(({x}) AS DECIMAL(38,4)) IS NULL) THEN sum({x}) "
+        f"ELSE CAST(sum(TRY_CAST(({x}) AS DECIMAL(38,4))) AS DOUBLE) END"
+    )
+
+
+def money_avg_sql(x: str) -> str:
+    """The same mean in DuckDB SQL."""
+    return f"({money_sum_sql(x)}) / count({x})"

@@ -14,17 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kassa.functions.money import money_avg, money_avg_sql, money_sum, money_sum_sql
 from kassa.operators.cleaning import CLEAN_SALES_SQL
 
 
 def total_revenue(sales: DataFrame) -> DataFrame:
     """One row: the sum of ``total_amount`` (null when there are no lines)."""
-    return sales.agg(F.sum("total_amount").alias("total_revenue"))
+    return sales.agg(money_sum(F.col("total_amount")).alias("total_revenue"))
 
 
 def revenue_by_category(sales: DataFrame, alias: str = "total_revenue") -> DataFrame:
     """Revenue per category, unordered; null is a category of its own."""
-    return sales.groupBy("category").agg(F.sum("total_amount").alias(alias))
+    return sales.groupBy("category").agg(money_sum(F.col("total_amount")).alias(alias))
 
 
 def units_by_product(sales: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def units_by_product(sales: DataFrame) -> DataFrame:
 
 def avg_value_by_customer(sales: DataFrame) -> DataFrame:
     """Mean line total per customer.  It averages lines, not receipts."""
-    return sales.groupBy("customer_id").agg(F.avg("total_amount").alias("avg_transaction_value"))
+    return sales.groupBy("customer_id").agg(money_avg(F.col("total_amount")).alias("avg_transaction_value"))
 
 
 def top_products(sales: DataFrame, n: int = 5) -> DataFrame:
@@ -60,7 +61,7 @@ def category_revenue_share(sales: DataFrame) -> DataFrame:
     per-category rows are never gathered into one task to sum them.
     """
     by_cat = revenue_by_category(sales)
-    grand = by_cat.agg(F.sum("total_revenue")).scalar()
+    grand = by_cat.agg(money_sum(F.col("total_revenue"))).scalar()
     return by_cat.select("category", "total_revenue", (F.col("total_revenue") / grand).alias("share"))
 
 
@@ -74,8 +75,8 @@ def customer_summary(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("transaction_id").alias("receipts"),
         F.sum(F.col("quantity").cast("long")).alias("units"),
-        F.sum("total_amount").alias("revenue"),
-        F.avg("total_amount").alias("avg_transaction_value"),
+        money_sum(F.col("total_amount")).alias("revenue"),
+        money_avg(F.col("total_amount")).alias("avg_transaction_value"),
     )
 
 
@@ -87,7 +88,7 @@ def conflicting_transaction_ids(sales: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.count_distinct("price").alias("distinct_prices"),
-            F.sum("total_amount").alias("total_amount"),
+            money_sum(F.col("total_amount")).alias("total_amount"),
         )
         .where(F.col("lines") >= 2)
     )
@@ -104,7 +105,7 @@ def daily_sales(sales: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum(F.col("quantity").cast("long")).alias("units"),
-            F.sum("total_amount").alias("revenue"),
+            money_sum(F.col("total_amount")).alias("revenue"),
         )
         .orderBy("transaction_date")
     )
@@ -115,16 +116,16 @@ def daily_sales(sales: DataFrame) -> DataFrame:
 
 _CLEAN = "(" + CLEAN_SALES_SQL + ")"
 
-TOTAL_REVENUE_SQL = f"SELECT sum(total_amount) AS total_revenue FROM {_CLEAN}"
+TOTAL_REVENUE_SQL = f"SELECT {money_sum_sql('total_amount')} AS total_revenue FROM {_CLEAN}"
 
-REVENUE_BY_CATEGORY_SQL = f"SELECT category, sum(total_amount) AS total_revenue FROM {_CLEAN} GROUP BY category"
+REVENUE_BY_CATEGORY_SQL = f"SELECT category, {money_sum_sql('total_amount')} AS total_revenue FROM {_CLEAN} GROUP BY category"
 
 UNITS_BY_PRODUCT_SQL = (
     f"SELECT product, CAST(sum(quantity) AS BIGINT) AS total_quantity FROM {_CLEAN} GROUP BY product"
 )
 
 AVG_VALUE_BY_CUSTOMER_SQL = (
-    f"SELECT customer_id, avg(total_amount) AS avg_transaction_value FROM {_CLEAN} GROUP BY customer_id"
+    f"SELECT customer_id, {money_avg_sql('total_amount')} AS avg_transaction_value FROM {_CLEAN} GROUP BY customer_id"
 )
 
 TOP5_PRODUCTS_SQL = UNITS_BY_PRODUCT_SQL + " ORDER BY total_quantity DESC, product ASC NULLS LAST LIMIT 5"
@@ -132,28 +133,28 @@ TOP5_PRODUCTS_SQL = UNITS_BY_PRODUCT_SQL + " ORDER BY total_quantity DESC, produ
 TOP10_PRODUCTS_SQL = UNITS_BY_PRODUCT_SQL + " ORDER BY total_quantity DESC, product ASC NULLS LAST LIMIT 10"
 
 CATEGORY_RANKING_SQL = (
-    f"SELECT category, sum(total_amount) AS category_revenue FROM {_CLEAN} GROUP BY category "
+    f"SELECT category, {money_sum_sql('total_amount')} AS category_revenue FROM {_CLEAN} GROUP BY category "
     "ORDER BY category_revenue DESC, category ASC NULLS LAST"
 )
 
 CATEGORY_CHART_SQL = REVENUE_BY_CATEGORY_SQL + " ORDER BY total_revenue DESC, category ASC NULLS LAST"
 
 CATEGORY_REVENUE_SHARE_SQL = f"""
-SELECT category, sum(total_amount) AS total_revenue,
-       sum(total_amount) / sum(sum(total_amount)) OVER () AS share
+SELECT category, {money_sum_sql('total_amount')} AS total_revenue,
+       {money_sum_sql('total_amount')} / (SELECT {money_sum_sql('r')} FROM (SELECT {money_sum_sql('total_amount')} AS r FROM {_CLEAN} GROUP BY category)) AS share
 FROM {_CLEAN} GROUP BY category"""
 
 CUSTOMER_SUMMARY_SQL = f"""
 SELECT customer_id, count(*) AS lines, count(DISTINCT transaction_id) AS receipts,
-       CAST(sum(quantity) AS BIGINT) AS units, sum(total_amount) AS revenue,
-       avg(total_amount) AS avg_transaction_value
+       CAST(sum(quantity) AS BIGINT) AS units, {money_sum_sql('total_amount')} AS revenue,
+       {money_avg_sql('total_amount')} AS avg_transaction_value
 FROM {_CLEAN} GROUP BY customer_id"""
 
 CONFLICTING_TRANSACTION_IDS_SQL = f"""
 SELECT transaction_id, product, count(*) AS lines, count(DISTINCT price) AS distinct_prices,
-       sum(total_amount) AS total_amount
+       {money_sum_sql('total_amount')} AS total_amount
 FROM {_CLEAN} GROUP BY transaction_id, product HAVING count(*) >= 2"""
 
 DAILY_SALES_SQL = f"""
-SELECT transaction_date, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units, sum(total_amount) AS revenue
+SELECT transaction_date, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units, {money_sum_sql('total_amount')} AS revenue
 FROM {_CLEAN} GROUP BY transaction_date ORDER BY transaction_date"""

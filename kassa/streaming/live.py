@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kassa.functions.money import money_sum
 from kassa.operators.events import LATEST_N, TREND_SECONDS, fill_trend, latest_order
 from kassa.schemas import EVENT_COLUMNS, TIMED_EVENT
 from kassa.streaming.metrics import (
@@ -34,8 +35,11 @@ PANELS = ("by_city", "by_product", "trend", "latest")
 
 
 def _merge_keyed(previous: DataFrame, delta: DataFrame, key: str, sums: list[str]) -> DataFrame:
-    """Add ``delta``'s per-key sums to ``previous`` (full outer merge by key)."""
-    return previous.unionByName(delta).groupBy(key).agg(*[F.sum(c).alias(c) for c in sums])
+    """Add ``delta``'s per-key sums to ``previous`` (full outer merge by key).
+    Money (``revenue``) is added exactly, counts as integers."""
+    return previous.unionByName(delta).groupBy(key).agg(
+        *[(money_sum(F.col(c)) if c == "revenue" else F.sum(c)).alias(c) for c in sums]
+    )
 
 
 def fold_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int, n_latest: int = LATEST_N) -> None:

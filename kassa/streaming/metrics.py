@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kassa.functions.money import usable_price
+from kassa.functions.money import money_sum, usable_price
 from kassa.operators.events import LATEST_N, TREND_SECONDS, bucket_sums, fill_trend, latest_order, parse_event_time
 from kassa.schemas import EVENT_COLUMNS, TIMED_EVENT
 from kassa.streaming.publish import VersionPruner, latest_version, read_latest, read_version, write_version
@@ -59,7 +59,7 @@ def keyed_state(stream: DataFrame, key: str) -> DataFrame:
     price = usable_price(F.col("price"))
     return stream.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(price).alias("revenue"),
+        money_sum(price).alias("revenue"),
         F.count(price).alias("priced"),
     )
 
@@ -74,8 +74,8 @@ def kpis_from_city_state(state: DataFrame) -> DataFrame:
     """The headline KPI row from per-city state."""
     return state.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_transactions"),
-        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue"),
-        F.try_divide(F.sum("revenue"), F.sum("priced")).alias("avg_transaction"),
+        F.coalesce(money_sum(F.col("revenue")), F.lit(0.0)).alias("total_revenue"),
+        F.try_divide(money_sum(F.col("revenue")), F.sum("priced")).alias("avg_transaction"),
         F.count("city").cast("long").alias("unique_cities"),
     )
 
@@ -109,7 +109,7 @@ def revenue_state(stream: DataFrame, key: str) -> DataFrame:
     return (
         stream.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.coalesce(F.sum(usable_price(F.col("price"))), F.lit(0.0)).alias("revenue"))
+        .agg(F.coalesce(money_sum(usable_price(F.col("price"))), F.lit(0.0)).alias("revenue"))
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kassa.functions.eventtime import epoch, epoch_micros, to_event_time
-from kassa.functions.money import usable_price
+from kassa.functions.money import money_sum, usable_price
 from kassa.operators.events import TREND_SECONDS, fill_trend
 
 DEFAULT_DELAY = "1 hour"
@@ -35,7 +35,7 @@ def watermarked_trend(stream: DataFrame, delay: str = DEFAULT_DELAY, every_secon
     buckets = (
         timed.withWatermark("event_time", delay)
         .groupBy(F.window("event_time", f"{every_seconds} seconds").alias("w"))
-        .agg(F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue"))
+        .agg(F.coalesce(money_sum(F.col("price")), F.lit(0.0)).alias("revenue"))
     )
     return buckets.select(
         F.timestamp_add("MICROSECOND", F.unix_micros(F.col("w.start")), epoch()).alias("bucket_start"), "revenue"

@@ -51,7 +51,7 @@ def _close(a, b, rel):
     if isinstance(a, float) and isinstance(b, float):
         if math.isinf(a) or math.isinf(b):
             return a == b
-        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-6)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-6 if rel else 0.0)
     if isinstance(a, int) and isinstance(b, float) or isinstance(a, float) and isinstance(b, int):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-6)
     return a == b

@@ -115,3 +115,17 @@ def test_buckets_ignore_daylight_saving(spark):
     assert trend[0].bucket_start == dt.datetime(2026, 3, 8, 1, 59, 50)
     assert trend[-1].bucket_start == dt.datetime(2026, 3, 8, 3, 0, 0)
     assert lag == 3601
+
+
+def test_money_sum_is_exact_and_order_independent(spark):
+    from kassa.functions.money import money_avg, money_sum
+
+    values = [0.1, 0.2, 0.3, 1e9, -1e9, 19.99, 3.33] * 50
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    sums = {df.repartition(n).agg(money_sum(F.col("x"))).first()[0] for n in (1, 3, 7)}
+    assert sums == {round(sum(round(v * 10_000) for v in values) / 10_000, 6)}
+    assert df.agg(money_avg(F.col("x"))).first()[0] == sums.pop() / len(values)
+    inf = spark.createDataFrame([(1.0,), (float("inf"),), (None,)], "x double")
+    assert inf.agg(money_sum(F.col("x"))).first()[0] == float("inf")
+    empty = spark.createDataFrame([], "x double")
+    assert tuple(empty.agg(money_sum(F.col("x")), money_avg(F.col("x"))).first()) == (None, None)
