@@ -22,21 +22,25 @@ def dollar_label(c: Column) -> Column:
     return F.concat(F.lit("$"), whole.cast("string"))
 
 
-# Money is summed exactly, to 1/10,000, so that a sum never depends on the
-# order in which partitions are combined; the result is the double nearest
-# to that exact sum.
-EXACT_MONEY = "decimal(38,4)"
+# Money is summed exactly, in whole units of 1/10,000, so that a sum never
+# depends on the order in which partitions are combined; the result is the
+# double nearest to that exact sum.  The units are 64-bit integers, so the
+# adds stay in generated code.
+MONEY_UNITS = 10_000
 
 
 def money_sum(c: Column) -> Column:
     """Order-independent sum of money amounts, as a double.
 
-    Amounts are summed as decimals; a group holding an amount no decimal
-    can hold (infinite, or beyond 10^34) falls back to the double sum, so
+    Amounts are rounded to 1/10,000 and summed as integers; a group holding
+    an amount that has no such integer (infinite, or beyond about 9 * 10^14)
+    or whose integer sum would overflow falls back to the double sum, so
     such values still show as they are.  Null when there are no amounts.
     """
-    exact = c.try_cast(EXACT_MONEY)
-    return F.when(F.max(c.isNotNull() & exact.isNull()), F.sum(c)).otherwise(F.sum(exact).cast("double"))
+    units = F.round(c * F.lit(MONEY_UNITS)).try_cast("long")
+    exact = F.try_sum(units)
+    inexact = F.max(c.isNotNull() & units.isNull()) | (exact.isNull() & (F.count(units) > 0))
+    return F.when(inexact, F.sum(c)).otherwise(exact.cast("double") / F.lit(float(MONEY_UNITS)))
 
 
 def money_avg(c: Column) -> Column:
@@ -46,9 +50,10 @@ def money_avg(c: Column) -> Column:
 
 def money_sum_sql(x: str) -> str:
     """The same sum in DuckDB SQL, for reference queries."""
+    units = f"TRY_CAST(round(({x}) * {MONEY_UNITS}) AS BIGINT)"
     return (
-        f"CASE WHEN bool_or(({x}) IS NOT NULL AND TRY_CAST(({x}) AS DECIMAL(38,4)) IS NULL) THEN sum({x}) "
-        f"ELSE CAST(sum(TRY_CAST(({x}) AS DECIMAL(38,4))) AS DOUBLE) END"
+        f"CASE WHEN bool_or(({x}) IS NOT NULL AND {units} IS NULL) THEN sum({x}) "
+        f"ELSE CAST(sum({units}) AS DOUBLE) / {float(MONEY_UNITS)} END"
     )
 
 
