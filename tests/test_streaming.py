@@ -198,3 +198,11 @@ def test_metrics_resume_from_checkpoint(spark, scratch):
     everything = spark.createDataFrame(first + later, EVENT)
     assert _same(metrics.read_trend(spark, out).collect(), events.revenue_trend(everything).collect())
     assert _same(metrics.read_latest_events(spark, lout).collect(), events.latest_events(everything, 2).collect())
+
+
+def test_nothing_published_yet(spark, scratch):
+    root = os.path.join(scratch, "none")
+    assert tuple(metrics.read_kpis(spark, root).first()) == (0, 0.0, None, 0)
+    assert metrics.read_trend(spark, root).count() == 0
+    assert metrics.read_latest_events(spark, root).count() == 0
+    assert metrics.read_ranking(spark, root, "city").count() == 0
