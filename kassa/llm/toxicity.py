@@ -137,7 +137,7 @@ class Model:
 NO_WORDS = -5.0
 
 
-def fit_words(found: list[str], toxic: np.ndarray, clean: np.ndarray, landmarks: int = 300, negatives: int = 20_000, rounds: int = 3, strictness: float = 10.0) -> tuple[np.ndarray, float]:
+def fit_words(found: list[str], toxic: np.ndarray, clean: np.ndarray, landmarks: int = 250, negatives: int = 10_000, rounds: int = 3, strictness: float = 10.0) -> tuple[np.ndarray, float]:
     """Train on words with the number of toxic and clean sentences that hold
     each. Returns the weights per letter triple and the bias."""
     base = max(toxic.sum(), 1) / max(toxic.sum() + clean.sum(), 1)
@@ -151,19 +151,21 @@ def fit_words(found: list[str], toxic: np.ndarray, clean: np.ndarray, landmarks:
     usual = usual[(clean[usual] > 0) & ~telling[usual]]
     by_evidence = np.argsort(-evidence, kind="stable")
     marks = [found[i] for i in (*by_evidence[: min(landmarks // 2, int(telling.sum()))], *usual[: landmarks // 2])]
-    described = np.stack([_describe(mark) for mark in marks])
-    values, vectors = np.linalg.eigh(described @ described.T)
+    # One landmark's triple weights at a time; all of them together would not be small.
+    alike = np.stack([apply_weights(marks, _describe(mark)) for mark in marks])
+    values, vectors = np.linalg.eigh((alike + alike.T) / 2)
     kept = values > 1e-4 * values[-1]
     whiten = vectors[:, kept] / np.sqrt(values[kept])
-    features = np.stack([apply_weights(found, mark) for mark in described], axis=1) @ whiten.astype(np.float32)
-    weights, bias = np.zeros(_CODES**3, np.float32), 0.0
+    features = np.empty((len(found), len(marks)), np.float32)
+    for i, mark in enumerate(marks):
+        features[:, i] = apply_weights(found, _describe(mark))
+    features = features @ whiten.astype(np.float32)
     for _ in range(rounds):
         at = np.concatenate([np.flatnonzero(telling), usual])
         y = np.where(telling[at], 1.0, -1.0)
         cost = strictness * np.sqrt(np.maximum(toxic, clean)[at])
         w = _svm(features[at], y, cost)
         score = features @ w[:-1] + w[-1]
-        weights, bias = (described.T @ (whiten @ w[:-1])).astype(np.float32), float(w[-1])
         # Words seen only in toxic sentences join the insults if they look
         # more like them than any clean word; the clean words that come
         # closest to insults are added to the others.
@@ -171,7 +173,10 @@ def fit_words(found: list[str], toxic: np.ndarray, clean: np.ndarray, landmarks:
         close = np.argsort(-np.where(clean > 0, score, -np.inf), kind="stable")[:negatives]
         usual = np.unique(np.concatenate([usual, close[clean[close] > 0]]))
         usual = usual[~telling[usual]]
-    return weights, bias
+    weights = np.zeros(_CODES**3, np.float32)
+    for mark, share in zip(marks, whiten @ w[:-1]):
+        weights += np.float32(share) * _describe(mark)
+    return weights, float(w[-1])
 
 
 def fit_curve(top: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -221,7 +226,7 @@ def _sentence_words(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("text").cast("string"), F.col("toxic").cast("int")).mapInArrow(run, "word string, toxic int")
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 6_000, max_words: int = 50_000) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 6_000, max_words: int = 40_000) -> Model:
     """Train on documents with a 0 or 1 in ``labels.toxic``.
 
     At most ``max_documents`` labelled documents are used, chosen by a hash of
