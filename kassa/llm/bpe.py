@@ -50,13 +50,15 @@ class Transducer:
     a position token by token gives the encoding of everything before it.
     """
 
-    START = ((0, -1),)
+    # Pairs of small numbers are kept as one number (first << 32 | second),
+    # and "no token" as 0, so tokens are stored plus one.
+    START = (0,)
     #: Bytes held back before finished tokens are emitted within a long piece.
     LOOK_AHEAD = 1024
 
-    def __init__(self, ranks: dict[bytes, int], most_states: int = 200_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], most_moves: int = 600_000) -> None:
         self.ranks = ranks
-        self.most_states = most_states
+        self.most_moves = most_moves
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.length = {rank: len(token) for token, rank in ranks.items()}
         self.next_node: dict[int, int] = {}  # by node * 256 + byte
@@ -78,7 +80,7 @@ class Transducer:
         self.adjacent: dict[int, bool] = {}
         self.states: dict[tuple, int] = {self.START: 0}
         self.places: list[tuple] = [self.START]
-        self.moves: dict[int, tuple[int, int]] = {}  # by state * 256 + byte
+        self.moves: dict[int, int] = {}  # by state * 256 + byte: next state and token
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; none for a single byte."""
@@ -120,37 +122,39 @@ class Transducer:
             self.adjacent[pair] = apart
         return self.adjacent[pair]
 
-    def _move(self, state: int, byte: int) -> tuple[int, int]:
+    def _move(self, state: int, byte: int) -> int:
         """Work out one transition: the next state and the token that ends there."""
         going, ended = [], -1
         next_node, token_at, adjacent = self.next_node, self.token_at, self.adjacent
-        for node, last in self.places[state]:
-            after = next_node.get(node << 8 | byte)
+        for place in self.places[state]:
+            after = next_node.get(place >> 32 << 8 | byte)
             if after is None:
                 continue
-            going.append((after, last))
+            last = (place & 0xFFFFFFFF) - 1
+            going.append(after << 32 | last + 1)
             token = token_at[after]
             if token >= 0 > ended:
                 fits = last < 0 or adjacent.get(last << 32 | token)
                 if fits or (fits is None and self._may_follow(last, token)):
                     ended = token
-        going.append((0, ended))
+        going.append(ended + 1)
         places = tuple(going)
         to = self.states.get(places)
         if to is None:
             to = self.states[places] = len(self.places)
             self.places.append(places)
-        move = self.moves[state << 8 | byte] = (to, ended)
+        move = self.moves[state << 8 | byte] = to << 32 | ended + 1
         return move
 
     def encode(self, piece: bytes) -> list[int]:
         """The token ids of one piece of text."""
-        if len(self.places) > self.most_states:
+        if len(self.moves) > self.most_moves:
             self.forget()
         known, state, out, ends = self.moves.get, 0, [], []
         for byte in piece:
-            state, token = known(state << 8 | byte) or self._move(state, byte)
-            ends.append(token)
+            move = known(state << 8 | byte) or self._move(state, byte)
+            state = move >> 32
+            ends.append((move & 0xFFFFFFFF) - 1)
             if len(ends) > self.LOOK_AHEAD and len(self.places[state]) == 1:
                 out += self._tokens(ends)  # no open place lies further back, so these are final
                 ends.clear()
@@ -168,7 +172,7 @@ class Transducer:
 class Encoder:
     """Encodes whole texts; ids come as little-endian unsigned 32-bit bytes."""
 
-    def __init__(self, ranks: dict[bytes, int], split: str = SPLIT, most_pieces: int = 300_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], split: str = SPLIT, most_pieces: int = 250_000) -> None:
         self.transducer = Transducer(ranks)
         self.pieces = regex.compile(split)
         self.most_pieces = most_pieces

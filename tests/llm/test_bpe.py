@@ -44,7 +44,7 @@ def test_decoder_carries_cut_characters(ranks, encoder):
 
 
 def test_forgotten_transitions_are_rebuilt(ranks, reference):
-    small = bpe.Transducer(ranks, most_states=20)
+    small = bpe.Transducer(ranks, most_moves=20)
     for word in ("thereof", "hereafter", "another", "thereof"):
         assert small.encode(word.encode()) == reference.encode_ordinary(word)
 
