@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 from kassa import config
 from kassa.plans import dashboard, jobs
 from kassa.schemas import EVENT, SALE_RAW
-from kassa.sources.sales_csv import read_sales_csv
+from kassa.sources.sales_csv import read_sales_cells
 from kassa.streaming import ingest, live
 
 
@@ -31,7 +31,7 @@ def _session(name: str) -> SparkSession:
 def _batch(args) -> None:
     spark = _session("batch")
     if args.csv:
-        raw = read_sales_csv(spark, args.source, SALE_RAW)
+        raw = read_sales_cells(spark, args.source)
     else:
         raw = spark.read.schema(SALE_RAW).parquet(args.source)
     result = jobs.run_batch(spark, raw, args.root, quarantine=args.quarantine)

@@ -22,41 +22,29 @@ def dollar_label(c: Column) -> Column:
     return F.concat(F.lit("$"), whole.cast("string"))
 
 
-# Money is summed exactly, in whole units of 1/10,000, so that a sum never
-# depends on the order in which partitions are combined; the result is the
-# double nearest to that exact sum.  The units are 64-bit integers, so the
-# adds stay in generated code.
+# Amounts are summed in whole units of 1/10,000, as integers, so that the sum
+# of ordinary prices never depends on the order in which partitions are combined.
+# What rounding to units leaves over is summed beside it, so nothing is lost.
 MONEY_UNITS = 10_000
+# Units are added up as two halves, split at this bit. With amounts below the
+# largest one, neither half can overflow in fewer than 8 * 10^12 rows.
+_SPLIT_BIT = 20
+_LARGEST_IN_UNITS = 8e8
 
 
 def money_sum(c: Column) -> Column:
-    """Order-independent sum of money amounts, as a double.
+    """Sum of money amounts, as a double; null when there are no amounts.
 
-    Amounts are rounded to 1/10,000 and summed as integers; a group holding
-    an amount that has no such integer (infinite, or beyond about 9 * 10^14)
-    or whose integer sum would overflow falls back to the double sum, so
-    such values still show as they are.  Null when there are no amounts.
+    Amounts of 800 million and more, and infinite ones, have no part in whole
+    units and are summed as they are.
     """
-    units = F.round(c * F.lit(MONEY_UNITS)).try_cast("long")
-    exact = F.try_sum(units)
-    inexact = F.max(c.isNotNull() & units.isNull()) | (exact.isNull() & (F.count(units) > 0))
-    return F.when(inexact, F.sum(c)).otherwise(exact.cast("double") / F.lit(float(MONEY_UNITS)))
+    units = F.when(F.abs(c) < _LARGEST_IN_UNITS, F.round(c * F.lit(MONEY_UNITS)).try_cast("long"))
+    rest = c - F.coalesce(units / F.lit(float(MONEY_UNITS)), F.lit(0.0))
+    high = F.sum(F.shiftright(units, _SPLIT_BIT)).cast("double") * F.lit(float(1 << _SPLIT_BIT))
+    low = F.sum(units.bitwiseAND(F.lit((1 << _SPLIT_BIT) - 1))).cast("double")
+    return F.coalesce((high + low) / F.lit(float(MONEY_UNITS)), F.lit(0.0)) + F.sum(rest)
 
 
 def money_avg(c: Column) -> Column:
-    """Mean of the non-null amounts: the exact sum over their count."""
+    """Mean of the non-null amounts: their sum over their count."""
     return F.try_divide(money_sum(c), F.count(c))
-
-
-def money_sum_sql(x: str) -> str:
-    """The same sum in DuckDB SQL, for reference queries."""
-    units = f"TRY_CAST(round(({x}) * {MONEY_UNITS}) AS BIGINT)"
-    return (
-        f"CASE WHEN bool_or(({x}) IS NOT NULL AND {units} IS NULL) THEN sum({x}) "
-        f"ELSE CAST(sum({units}) AS DOUBLE) / {float(MONEY_UNITS)} END"
-    )
-
-
-def money_avg_sql(x: str) -> str:
-    """The same mean in DuckDB SQL."""
-    return f"({money_sum_sql(x)}) / count({x})"

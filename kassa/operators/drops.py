@@ -19,7 +19,10 @@ from kassa.schemas import EVENT, EVENT_COLUMNS
 
 # Strict JSON: bare NaN/Infinity tokens are not numbers, and a quoted
 # "NaN" is a string, which is the wrong kind for a price.
-JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
+JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+_TEXT_FIELDS = ("product", "city", "timestamp")
+# Text fields are read with their JSON kind, so that a number is not taken for text.
+_EVENT_KINDS = ", ".join(f"{f.name} {'variant' if f.name in _TEXT_FIELDS else f.dataType.simpleString()}" for f in EVENT)
 
 
 def is_blank(body: Column) -> Column:
@@ -28,14 +31,27 @@ def is_blank(body: Column) -> Column:
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the line is one complete JSON object."""
-    return F.json_object_keys(body).isNotNull()
+    """True when the line is one complete JSON object and nothing else.
+
+    The parser stops at the end of the first value. Text after it shows when
+    the line stands inside a list, where it must be the only item, and inside
+    an object. Single quotes are no JSON.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    closed = F.json_object_keys(F.concat(F.lit('{"x":'), body, F.lit("}"))).isNotNull()
+    quoted = F.from_json(body, "map<string,string>", JSON_OPTIONS).isNotNull()
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone & closed & quoted, F.lit(False))
 
 
 def parse_event(body: Column) -> Column:
     """The event struct of a non-blank line; all fields null unless the line
     is a complete JSON object."""
-    return F.when(is_json_object(body), F.from_json(body, EVENT, JSON_OPTIONS))
+    read = F.from_json(body, _EVENT_KINDS, JSON_OPTIONS)
+    fields = [
+        F.when(F.schema_of_variant(read[c]) == "STRING", read[c].cast("string")).alias(c) if c in _TEXT_FIELDS else read[c].alias(c)
+        for c in EVENT_COLUMNS
+    ]
+    return F.when(is_json_object(body), F.struct(*fields))
 
 
 def event_fields(struct_col: str = "e") -> list[Column]:

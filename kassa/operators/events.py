@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassa.functions.eventtime import bucket_of, day_of, seconds, to_event_time
-from kassa.functions.money import dollar_label, money_avg, money_avg_sql, money_sum, money_sum_sql, usable_price
+from kassa.functions.money import dollar_label, money_avg, money_sum, usable_price
 from kassa.schemas import EVENT_COLUMNS
 
 TREND_SECONDS = 10
@@ -246,8 +246,8 @@ PARSE_EVENT_TIME_SQL = f"SELECT user_id, product, price, city, {EVENT_TIME_SQL}
 
 EVENT_KPIS_SQL = f"""
 SELECT count(*) AS total_transactions,
-       coalesce({money_sum_sql(USABLE_PRICE_SQL)}, 0.0) AS total_revenue,
-       {money_avg_sql(USABLE_PRICE_SQL)} AS avg_transaction,
+       coalesce(sum({USABLE_PRICE_SQL}), 0.0) AS total_revenue,
+       avg({USABLE_PRICE_SQL}) AS avg_transaction,
        count(DISTINCT city) AS unique_cities
 FROM event_log"""
 
@@ -259,15 +259,15 @@ SELECT total_transactions,
 FROM ({EVENT_KPIS_SQL})"""
 
 REVENUE_BY_CITY_SQL = f"""
-SELECT city, coalesce({money_sum_sql(USABLE_PRICE_SQL)}, 0.0) AS revenue
+SELECT city, coalesce(sum({USABLE_PRICE_SQL}), 0.0) AS revenue
 FROM event_log WHERE city IS NOT NULL GROUP BY city ORDER BY revenue DESC, city ASC"""
 
 REVENUE_BY_PRODUCT_SQL = f"""
-SELECT product, coalesce({money_sum_sql(USABLE_PRICE_SQL)}, 0.0) AS revenue
+SELECT product, coalesce(sum({USABLE_PRICE_SQL}), 0.0) AS revenue
 FROM event_log WHERE product IS NOT NULL GROUP BY product ORDER BY revenue DESC, product ASC"""
 
 CITY_PRODUCT_REVENUE_SQL = f"""
-SELECT city, product, coalesce({money_sum_sql(USABLE_PRICE_SQL)}, 0.0) AS revenue
+SELECT city, product, coalesce(sum({USABLE_PRICE_SQL}), 0.0) AS revenue
 FROM event_log WHERE city IS NOT NULL AND product IS NOT NULL GROUP BY city, product
 ORDER BY revenue DESC, city ASC, product ASC"""
 
@@ -276,7 +276,7 @@ WITH timed AS (
   SELECT {EVENT_TIME_SQL} AS ts, {USABLE_PRICE_SQL} AS price FROM event_log
 ),
 sparse AS (
-  SELECT time_bucket(INTERVAL 10 SECOND, ts) AS bucket_start, coalesce({money_sum_sql('price')}, 0.0) AS revenue
+  SELECT time_bucket(INTERVAL 10 SECOND, ts) AS bucket_start, coalesce(sum(price), 0.0) AS revenue
   FROM timed WHERE ts IS NOT NULL GROUP BY 1
 ),
 grid AS (
@@ -291,7 +291,7 @@ WITH timed AS (
   SELECT {EVENT_TIME_SQL} AS ts, {USABLE_PRICE_SQL} AS price FROM event_log
 ),
 sparse AS (
-  SELECT time_bucket(INTERVAL 10 SECOND, ts) AS bucket_start, coalesce({money_sum_sql('price')}, 0.0) AS revenue
+  SELECT time_bucket(INTERVAL 10 SECOND, ts) AS bucket_start, coalesce(sum(price), 0.0) AS revenue
   FROM timed WHERE ts >= TIMESTAMP '2026-02-01 00:00:00' AND ts < TIMESTAMP '2026-03-01 00:00:00' GROUP BY 1
 ),
 grid AS (

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kassa.functions.money import money_avg, money_avg_sql, money_sum, money_sum_sql
+from kassa.functions.money import money_avg, money_sum
 from kassa.operators.cleaning import CLEAN_SALES_SQL
 
 
@@ -116,16 +116,16 @@ def daily_sales(sales: DataFrame) -> DataFrame:
 
 _CLEAN = "(" + CLEAN_SALES_SQL + ")"
 
-TOTAL_REVENUE_SQL = f"SELECT {money_sum_sql('total_amount')} AS total_revenue FROM {_CLEAN}"
+TOTAL_REVENUE_SQL = f"SELECT sum(total_amount) AS total_revenue FROM {_CLEAN}"
 
-REVENUE_BY_CATEGORY_SQL = f"SELECT category, {money_sum_sql('total_amount')} AS total_revenue FROM {_CLEAN} GROUP BY category"
+REVENUE_BY_CATEGORY_SQL = f"SELECT category, sum(total_amount) AS total_revenue FROM {_CLEAN} GROUP BY category"
 
 UNITS_BY_PRODUCT_SQL = (
     f"SELECT product, CAST(sum(quantity) AS BIGINT) AS total_quantity FROM {_CLEAN} GROUP BY product"
 )
 
 AVG_VALUE_BY_CUSTOMER_SQL = (
-    f"SELECT customer_id, {money_avg_sql('total_amount')} AS avg_transaction_value FROM {_CLEAN} GROUP BY customer_id"
+    f"SELECT customer_id, avg(total_amount) AS avg_transaction_value FROM {_CLEAN} GROUP BY customer_id"
 )
 
 TOP5_PRODUCTS_SQL = UNITS_BY_PRODUCT_SQL + " ORDER BY total_quantity DESC, product ASC NULLS LAST LIMIT 5"
@@ -133,28 +133,28 @@ TOP5_PRODUCTS_SQL = UNITS_BY_PRODUCT_SQL + " ORDER BY total_quantity DESC, produ
 TOP10_PRODUCTS_SQL = UNITS_BY_PRODUCT_SQL + " ORDER BY total_quantity DESC, product ASC NULLS LAST LIMIT 10"
 
 CATEGORY_RANKING_SQL = (
-    f"SELECT category, {money_sum_sql('total_amount')} AS category_revenue FROM {_CLEAN} GROUP BY category "
+    f"SELECT category, sum(total_amount) AS category_revenue FROM {_CLEAN} GROUP BY category "
     "ORDER BY category_revenue DESC, category ASC NULLS LAST"
 )
 
 CATEGORY_CHART_SQL = REVENUE_BY_CATEGORY_SQL + " ORDER BY total_revenue DESC, category ASC NULLS LAST"
 
 CATEGORY_REVENUE_SHARE_SQL = f"""
-SELECT category, {money_sum_sql('total_amount')} AS total_revenue,
-       {money_sum_sql('total_amount')} / (SELECT {money_sum_sql('r')} FROM (SELECT {money_sum_sql('total_amount')} AS r FROM {_CLEAN} GROUP BY category)) AS share
+SELECT category, sum(total_amount) AS total_revenue,
+       sum(total_amount) / (SELECT sum(r) FROM (SELECT sum(total_amount) AS r FROM {_CLEAN} GROUP BY category)) AS share
 FROM {_CLEAN} GROUP BY category"""
 
 CUSTOMER_SUMMARY_SQL = f"""
 SELECT customer_id, count(*) AS lines, count(DISTINCT transaction_id) AS receipts,
-       CAST(sum(quantity) AS BIGINT) AS units, {money_sum_sql('total_amount')} AS revenue,
-       {money_avg_sql('total_amount')} AS avg_transaction_value
+       CAST(sum(quantity) AS BIGINT) AS units, sum(total_amount) AS revenue,
+       avg(total_amount) AS avg_transaction_value
 FROM {_CLEAN} GROUP BY customer_id"""
 
 CONFLICTING_TRANSACTION_IDS_SQL = f"""
 SELECT transaction_id, product, count(*) AS lines, count(DISTINCT price) AS distinct_prices,
-       {money_sum_sql('total_amount')} AS total_amount
+       sum(total_amount) AS total_amount
 FROM {_CLEAN} GROUP BY transaction_id, product HAVING count(*) >= 2"""
 
 DAILY_SALES_SQL = f"""
-SELECT transaction_date, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units, {money_sum_sql('total_amount')} AS revenue
+SELECT transaction_date, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units, sum(total_amount) AS revenue
 FROM {_CLEAN} GROUP BY transaction_date ORDER BY transaction_date"""

@@ -92,14 +92,13 @@ SERVING_SCHEMAS = {
 }
 
 
-def serving_tables(clean: DataFrame) -> dict[str, tuple[DataFrame, bool]]:
-    """The four serving tables and whether each is a ranking whose order is
-    part of the output."""
+def serving_tables(clean: DataFrame) -> dict[str, DataFrame]:
+    """The four serving tables; the two rankings are sorted."""
     return {
-        "total_revenue": (sales.total_revenue(clean), True),
-        "top_products": (sales.top_products(clean, 10), True),
-        "category_revenue": (sales.rank_categories(clean, "category_revenue"), True),
-        "avg_transaction": (sales.avg_value_by_customer(clean), False),
+        "total_revenue": sales.total_revenue(clean),
+        "top_products": sales.top_products(clean, 10),
+        "category_revenue": sales.rank_categories(clean, "category_revenue"),
+        "avg_transaction": sales.avg_value_by_customer(clean),
     }
 
 
@@ -109,9 +108,9 @@ def publish_kpis(spark: SparkSession, root: str) -> DataFrame:
     of data ``rows`` written, counted from the files."""
     clean = read_table(spark, clean_path(root), CLEAN_SALE)
     counts = []
-    for name, (table, ranked) in serving_tables(clean).items():
+    for name, table in serving_tables(clean).items():
         path = f"{root}/serving/{name}"
-        export_csv(table, path, ranked=ranked)
+        export_csv(table, path)
         written = read_csv_export(spark, path, SERVING_SCHEMAS[name])
         counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows"))
     out = counts[0]

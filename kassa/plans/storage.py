@@ -54,8 +54,8 @@ def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     and read it back."""
     path = run_folder(spark, "csv_export_roundtrip")
     ranking = sales.rank_categories(clean_sales(transactions_raw(spark, data_dir)), "category_revenue")
-    export_csv(ranking, path, ranked=True)
-    export_csv(ranking, path, ranked=True)
+    export_csv(ranking, path)
+    export_csv(ranking, path)
     return read_csv_export(spark, path, RANKING_SCHEMA)
 
 

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from kassa.schemas import SALE
+from kassa.functions.cells import typed_sales
+from kassa.schemas import SALE_RAW
 
 # RFC 4180 quoting, and text kept exactly: the writer would otherwise trim
 # leading and trailing white space from every cell.
@@ -25,12 +26,10 @@ CSV_OPTIONS = {
 }
 
 
-def read_sales_csv(
-    spark: SparkSession, path: str, schema: T.StructType = SALE, multi_line: bool = True
-) -> DataFrame:
-    """Typed scan of sales CSV files with a header line."""
+def read_sales_cells(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """The seven cells of every line of sales CSV files with a header line, as text."""
     return (
-        spark.read.schema(schema)
+        spark.read.schema(SALE_RAW)
         .options(**CSV_OPTIONS)
         .option("header", True)
         .option("enforceSchema", True)
@@ -40,22 +39,16 @@ def read_sales_csv(
     )
 
 
-# A ranked table up to this many rows is written as one file in rank order.
-SINGLE_FILE_ROWS = 1_000_000
-
+def read_sales_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Typed scan of sales CSV files with a header line. Cells are typed by the
+    same rules as everywhere else, not by the CSV reader's."""
+    return typed_sales(read_sales_cells(spark, path, multi_line))
 
-def export_csv(df: DataFrame, path: str, ranked: bool = False, single_file_rows: int = SINGLE_FILE_ROWS) -> None:
-    """Write ``df`` as CSV with a header line, replacing the target.
 
-    A ``ranked`` table (already sorted) keeps its order: when it has at most
-    ``single_file_rows`` rows, it is written as one file; a larger one is
-    written as the sorted, range-partitioned parts, whose file names follow
-    the rank order.  The size is counted before the choice, never assumed.
-    """
-    out = df
-    if ranked and df.count() <= single_file_rows:
-        out = df.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).option("header", True).csv(path)
+def export_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV with a header line, replacing the target. A sorted
+    table keeps its order: its parts' file names follow it."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("header", True).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

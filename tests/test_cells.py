@@ -129,3 +129,11 @@ def test_money_sum_is_exact_and_order_independent(spark):
     assert inf.agg(money_sum(F.col("x"))).first()[0] == float("inf")
     empty = spark.createDataFrame([], "x double")
     assert tuple(empty.agg(money_sum(F.col("x")), money_avg(F.col("x"))).first()) == (None, None)
+
+
+def test_money_sum_loses_nothing(spark):
+    from kassa.functions.money import money_sum
+
+    for value, rows in ((0.00125, 1000), (0.00004, 3), (9e12, 2), (-0.00001, 7)):
+        got = spark.range(rows).agg(money_sum(F.lit(value))).first()[0]
+        assert abs(got - value * rows) <= 1e-12 * abs(value * rows)

@@ -5,6 +5,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from kassa.operators import drops, events
 from kassa.plans import events as plans
@@ -135,3 +136,14 @@ EVENT_QUERIES = [
 def test_matches_reference_sql(spark, data_root, sf, name, sql, ordered):
     folder = os.path.join(data_root, sf)
     assert_same(getattr(plans, name)(spark, folder), sql, folder, ordered)
+
+
+def test_only_whole_json_objects_are_events(spark):
+    """Deliberately corrupted lines, made up for this test."""
+    good = '{"product": "a", "price": 2}'
+    broken = [good + good, good + " x", good + ",", good + "]", good + "} {", "{'product': 'a'}", good[:-1], "[1]", "5"]
+    lines = spark.createDataFrame([(b,) for b in broken], "body string")
+    assert [tuple(r) for r in drops.parse_lines(lines).collect()] == [(None,) * 5] * len(broken)
+    assert lines.where(drops.is_json_object(F.col("body"))).count() == 0
+    kinds = spark.createDataFrame([('{"product": 5, "city": {"a": 1}, "timestamp": "t", "price": "2", "user_id": 7} ',)], "body string")
+    assert tuple(drops.parse_lines(kinds).first()) == (7, None, None, None, "t")

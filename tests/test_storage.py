@@ -75,17 +75,37 @@ def test_csv_export_roundtrip(spark, scratch):
     df = spark.createDataFrame(
         [("a, b", 3.0), ('say "hi"', 2.0), (None, 1.5), ("Électro ", 1.0)], "category string, category_revenue double"
     )
-    export_csv(df.limit(1), path, ranked=True)
-    export_csv(df.orderBy(F.desc("category_revenue")), path, ranked=True)
+    export_csv(df.limit(1), path)
+    export_csv(df.repartition(3).orderBy(F.desc("category_revenue")), path)
     back = [tuple(r) for r in read_csv_export(spark, path, "category string, category_revenue double").collect()]
     assert back == [("a, b", 3.0), ('say "hi"', 2.0), (None, 1.5), ("Électro ", 1.0)]
-    # Above the single-file size the ranked parts are named in rank order.
-    big = os.path.join(scratch, "big")
-    export_csv(df.repartition(3).orderBy(F.desc("category_revenue")), big, ranked=True, single_file_rows=2)
-    parts = sorted(f for f in os.listdir(big) if f.startswith("part-"))
-    in_name_order = [tuple(r) for p in parts for r in read_csv_export(
-        spark, os.path.join(big, p), "category string, category_revenue double").collect()]
-    assert in_name_order == back
+
+
+def test_serving_tables_hold_values_in_rank_order(spark, scratch):
+    rows = [(f"T{i}", f"C{i % 3}", f"p{i % 12:02}", f"c{i % 5}", str(i + 0.25), "2", "2024-01-01") for i in range(60)]
+    jobs.run_batch(spark, spark.createDataFrame(rows, SALE_RAW), scratch)
+    jobs.publish_kpis(spark, scratch)
+
+    def read(name):
+        return [tuple(r) for r in read_csv_export(spark, f"{scratch}/serving/{name}", jobs.SERVING_SCHEMAS[name]).collect()]
+
+    by_category = {f"c{k}": sum(2 * (i + 0.25) for i in range(60) if i % 5 == k) for k in range(5)}
+    assert read("category_revenue") == sorted(by_category.items(), key=lambda r: -r[1])
+    assert read("top_products") == [(f"p{k:02}", 10) for k in range(10)]
+    assert read("total_revenue") == [(sum(by_category.values()),)]
+    means = {f"C{k}": sum(2 * (i + 0.25) for i in range(60) if i % 3 == k) / 20 for k in range(3)}
+    assert dict(read("avg_transaction")) == means
+
+
+def test_csv_cells_are_typed_like_all_others(spark, scratch):
+    path = os.path.join(scratch, "typed")
+    os.makedirs(path)
+    prices = ["1.5f", "0x1p3", "Infinity", " Inf ", "2.50", "NaN"]
+    with open(os.path.join(path, "sales.csv"), "w") as out:
+        out.write("a,b,c,d,e,f,g\n" + "".join(f"T,C,p,c,{p},2.0,2024-01-01\n" for p in prices))
+    rows = read_sales_csv(spark, path).collect()
+    assert [str(r.price) for r in rows] == ["None", "None", "None", "inf", "2.5", "nan"]
+    assert all(r.quantity is None for r in rows)
 
 
 def test_event_log_snapshot(spark, scratch):
