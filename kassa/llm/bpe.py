@@ -151,20 +151,24 @@ class Transducer:
         if len(self.moves) > self.most_moves:
             self.forget()
         known, state, out, ends = self.moves.get, 0, [], []
-        for byte in piece:
-            move = known(state << 8 | byte) or self._move(state, byte)
-            state = move >> 32
-            ends.append((move & 0xFFFFFFFF) - 1)
-            if len(ends) > self.LOOK_AHEAD and len(self.places[state]) == 1:
+        add = ends.append
+        for at in range(0, len(piece), self.LOOK_AHEAD):
+            for byte in piece[at : at + self.LOOK_AHEAD]:
+                move = known(state << 8 | byte) or self._move(state, byte)
+                state = move >> 32
+                add(move & 0xFFFFFFFF)
+            if len(self.places[state]) == 1:
                 out += self._tokens(ends)  # no open place lies further back, so these are final
                 ends.clear()
-        return out + self._tokens(ends)
+        return out + self._tokens(ends) if ends else out
 
     def _tokens(self, ends: list[int]) -> list[int]:
-        found, at = [], len(ends)
+        """Go back from the last position, token by token."""
+        found, at, length = [], len(ends), self.length
         while at:
-            found.append(ends[at - 1])
-            at -= self.length[found[-1]]
+            token = ends[at - 1] - 1
+            found.append(token)
+            at -= length[token]
         found.reverse()
         return found
 
