@@ -2,8 +2,8 @@
 
 Encoding runs each piece of text through a finite-state transducer that is
 compiled from the merge ranks while it is used. A state holds the
-places that are still open, where a later token may yet begin; they lie no
-further back than the longest token, which bounds how far the output lags
+places that are still open, where a token that is not finished may begin; they
+lie no further back than the longest token, which bounds how far the output lags
 behind the input. Every (state, byte) pair is worked out once; later texts
 only follow the stored transitions.
 
@@ -19,7 +19,8 @@ import codecs
 import hashlib
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -41,24 +42,34 @@ def parse_ranks(lines: Iterable[str]) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
+class _Known(dict):
+    """Results by key, worked out at first use."""
+
+    def __init__(self, work: Callable) -> None:
+        self.work = work
+
+    def __missing__(self, key):
+        value = self[key] = self.work(key)
+        return value
+
+
 class Transducer:
     """The lazily built transducer of one vocabulary.
 
     A state is the set of open places: for each, the prefix-tree node that
-    the bytes since then lead to, and the token that ends where it begins.
-    A move notes the one token that ends at the new position. Going back from
-    a position token by token gives the encoding of everything before it.
+    the bytes since then lead to. It maps a byte to the next state and to the
+    tokens that may end there, longest first. The first of them that can stand
+    behind the token before it is the last token of everything read so far, so
+    going back from a position token by token gives the encoding up to there.
     """
 
-    # Pairs of small numbers are kept as one number (first << 32 | second),
-    # and "no token" as 0, so tokens are stored plus one.
-    START = (0,)
     #: Bytes held back before finished tokens are emitted within a long piece.
     LOOK_AHEAD = 1024
+    _NOTHING = -1  # stands before the first token
 
-    def __init__(self, ranks: dict[bytes, int], most_moves: int = 600_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], most_pairs: int = 1_000_000) -> None:
         self.ranks = ranks
-        self.most_moves = most_moves
+        self.most_pairs = most_pairs
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.length = {rank: len(token) for token, rank in ranks.items()}
         self.next_node: dict[int, int] = {}  # by node * 256 + byte
@@ -72,15 +83,28 @@ class Transducer:
                     self.token_at.append(-1)
                 node = self.next_node[edge]
             self.token_at[node] = rank
+        self.inner = {edge >> 8 for edge in self.next_node}  # nodes that longer tokens pass
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self.forget()
-
-    def forget(self) -> None:
-        """Drop the compiled transitions (they are rebuilt when needed)."""
-        self.adjacent: dict[int, bool] = {}
-        self.states: dict[tuple, int] = {self.START: 0}
-        self.places: list[tuple] = [self.START]
-        self.moves: dict[int, int] = {}  # by state * 256 + byte: next state and token
+        self.states = _Known(lambda places: _Known(partial(self._move, places)))
+        self.start = self.states[(0,)]
+        self.pairs = 0
+        self.may_follow = _Known(self._followed)  # by token, then by the token before it
+
+    def _move(self, places: tuple[int, ...], byte: int) -> tuple[_Known, tuple]:
+        """Work out one transition: the next state and the tokens that may end there."""
+        nodes = [node for place in places if (node := self.next_node.get(place << 8 | byte)) is not None]
+        tokens = [self.token_at[node] for node in nodes if self.token_at[node] >= 0]
+        to = self.states[(*(node for node in nodes if node in self.inner), 0)]
+        return to, tuple((token, -self.length[token], self.may_follow[token]) for token in tokens)
+
+    def _followed(self, token: int) -> _Known:
+        def follows(before: int) -> bool:
+            self.pairs += 1
+            return self._stay_apart(before, token)
+
+        known = _Known(follows)
+        known[self._NOTHING] = True
+        return known
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; none for a single byte."""
@@ -93,80 +117,55 @@ class Transducer:
             self.halves[token] = (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
         return self.halves[token]
 
-    def _may_follow(self, left: int, right: int) -> bool:
+    def _stay_apart(self, left: int, right: int) -> bool:
         """Whether BPE leaves ``left`` and ``right`` side by side.
 
         Both tokens are taken apart, latest merge first. If at any moment the
         pieces that touch could have merged earlier than the merges that
         built the tokens around them, BPE would have joined them instead.
         """
-        pair = left << 32 | right
-        if pair not in self.adjacent:
-            # The ranks of the merges that used up the touching pieces; until
-            # the first of these, the pieces could have merged with each
-            # other. Of equal ranks, the merge further left comes first.
-            used_left = used_right = len(self.bytes_of)
-            apart = True
-            while apart:
-                across = self.ranks.get(self.bytes_of[left] + self.bytes_of[right])
-                if across is not None and across < used_left and across <= used_right:
-                    apart = False
-                elif left > right and self._halves(left):
-                    used_left, left = left, self._halves(left)[1]
-                elif self._halves(right):
-                    used_right, right = right, self._halves(right)[0]
-                elif self._halves(left):
-                    used_left, left = left, self._halves(left)[1]
-                else:
-                    break
-            self.adjacent[pair] = apart
-        return self.adjacent[pair]
-
-    def _move(self, state: int, byte: int) -> int:
-        """Work out one transition: the next state and the token that ends there."""
-        going, ended = [], -1
-        next_node, token_at, adjacent = self.next_node, self.token_at, self.adjacent
-        for place in self.places[state]:
-            after = next_node.get(place >> 32 << 8 | byte)
-            if after is None:
-                continue
-            last = (place & 0xFFFFFFFF) - 1
-            going.append(after << 32 | last + 1)
-            token = token_at[after]
-            if token >= 0 > ended:
-                fits = last < 0 or adjacent.get(last << 32 | token)
-                if fits or (fits is None and self._may_follow(last, token)):
-                    ended = token
-        going.append(ended + 1)
-        places = tuple(going)
-        to = self.states.get(places)
-        if to is None:
-            to = self.states[places] = len(self.places)
-            self.places.append(places)
-        move = self.moves[state << 8 | byte] = to << 32 | ended + 1
-        return move
+        # The ranks of the merges that used up the touching pieces; until
+        # the first of these, the pieces could have merged with each
+        # other. Of equal ranks, the merge further left comes first.
+        used_left = used_right = len(self.bytes_of)
+        while True:
+            across = self.ranks.get(self.bytes_of[left] + self.bytes_of[right])
+            if across is not None and across < used_left and across <= used_right:
+                return False
+            if left > right and self._halves(left):
+                used_left, left = left, self._halves(left)[1]
+            elif self._halves(right):
+                used_right, right = right, self._halves(right)[0]
+            elif self._halves(left):
+                used_left, left = left, self._halves(left)[1]
+            else:
+                return True
 
     def encode(self, piece: bytes) -> list[int]:
         """The token ids of one piece of text."""
-        if len(self.moves) > self.most_moves:
-            self.forget()
-        known, state, out, ends = self.moves.get, 0, [], []
-        add = ends.append
+        if self.pairs > self.most_pairs:  # worked out again when needed
+            self.pairs = 0
+            for known in self.may_follow.values():
+                known.clear()
+                known[self._NOTHING] = True
+        state, out, ends = self.start, [], [self._NOTHING]
         for at in range(0, len(piece), self.LOOK_AHEAD):
             for byte in piece[at : at + self.LOOK_AHEAD]:
-                move = known(state << 8 | byte) or self._move(state, byte)
-                state = move >> 32
-                add(move & 0xFFFFFFFF)
-            if len(self.places[state]) == 1:
+                state, tokens = state[byte]
+                for token, back, follows in tokens:
+                    if follows[ends[back]]:
+                        break
+                ends.append(token)
+            if state is self.start:
                 out += self._tokens(ends)  # no open place lies further back, so these are final
-                ends.clear()
-        return out + self._tokens(ends) if ends else out
+                del ends[:-1]
+        return out + self._tokens(ends)
 
     def _tokens(self, ends: list[int]) -> list[int]:
-        """Go back from the last position, token by token."""
-        found, at, length = [], len(ends), self.length
+        """Go back from the last position to the first, token by token."""
+        found, at, length = [], len(ends) - 1, self.length
         while at:
-            token = ends[at - 1] - 1
+            token = ends[at]
             found.append(token)
             at -= length[token]
         found.reverse()
@@ -174,34 +173,28 @@ class Transducer:
 
 
 class Encoder:
-    """Encodes whole texts; ids come as little-endian unsigned 32-bit bytes."""
+    """Encodes whole texts; ids come as little-endian unsigned 32-bit bytes.
+
+    Pieces met before are looked up. Of these, the latest ``most_pieces`` and up
+    to as many older ones are kept.
+    """
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT, most_pieces: int = 250_000) -> None:
         self.transducer = Transducer(ranks)
         self.pieces = regex.compile(split)
         self.most_pieces = most_pieces
+        self.older: dict[str, bytes] = {}
         self.known = _Known(self._packed)
 
     def _packed(self, piece: str) -> bytes:
-        return array("I", self.transducer.encode(piece.encode("utf-8", "replace"))).tobytes()
+        return self.older.get(piece) or array("I", self.transducer.encode(piece.encode("utf-8", "replace"))).tobytes()
 
     def encode(self, text: str) -> bytes:
         if len(self.known) > self.most_pieces:
-            self.known.clear()
+            self.older, self.known = self.known, _Known(self._packed)
         return b"".join(map(self.known.__getitem__, self.pieces.findall(text)))
 
 
-class _Known(dict):
-    """Results by key, worked out at first use."""
-
-    def __init__(self, work) -> None:
-        self.work = work
-
-    def __missing__(self, key):
-        value = self[key] = self.work(key)
-        return value
-
-
 class Decoder:
     """Turns packed ids back into text, a chunk at a time."""
 

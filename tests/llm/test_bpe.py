@@ -43,8 +43,8 @@ def test_decoder_carries_cut_characters(ranks, encoder):
     assert "".join(bpe.Decoder(ranks).chunks(encoder.encode(text), tokens=1)) == text
 
 
-def test_forgotten_transitions_are_rebuilt(ranks, reference):
-    small = bpe.Transducer(ranks, most_moves=20)
+def test_forgotten_pairs_are_worked_out_again(ranks, reference):
+    small = bpe.Transducer(ranks, most_pairs=5)
     for word in ("thereof", "hereafter", "another", "thereof"):
         assert small.encode(word.encode()) == reference.encode_ordinary(word)
 
