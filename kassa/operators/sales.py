@@ -11,7 +11,7 @@ last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassa.functions.money import money_avg, money_sum
@@ -111,6 +111,62 @@ def daily_sales(sales: DataFrame) -> DataFrame:
     )
 
 
+def customer_retention(sales: DataFrame) -> DataFrame:
+    """How many customers of each cohort buy again, by calendar month.
+
+    A cohort is all customers whose first purchase fell in the same month.
+    Months in which none of them bought have no row.  Lines are reduced to one
+    row per customer and month first, so the windows stay as short as the
+    calendar, however busy a customer is.
+    """
+    months = sales.select("customer_id", F.trunc("transaction_date", "month").alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = (
+        months.withColumn("cohort_month", first)
+        .groupBy("cohort_month", since.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    # All customers of a cohort bought in its own month.
+    size = F.max("customers").over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("share", F.col("customers") / size)
+
+
+def products_bought_together(sales: DataFrame) -> DataFrame:
+    """Pairs of products that share a receipt, and their lift: how much more
+    often they do than if products were bought independently.
+
+    Lines without a product, or with a blank receipt id, take no part: a blank
+    id would join unrelated sales.  A product counts once per receipt.
+    """
+    items = (
+        sales.where(F.col("product").isNotNull() & F.col("transaction_id").rlike(r"(?U)\S"))
+        .select("transaction_id", "product")
+        .distinct()
+    )
+    pairs = (
+        items.withColumnRenamed("product", "product_a")
+        .join(items.withColumnRenamed("product", "product_b"), "transaction_id")
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("receipts"))
+    )
+    by_product = items.groupBy("product").agg(F.count(F.lit(1)).alias("receipts"))
+    all_receipts = items.agg(F.count_distinct("transaction_id").cast("double")).scalar()
+    return (
+        pairs.join(by_product.toDF("product_a", "receipts_a"), "product_a")
+        .join(by_product.toDF("product_b", "receipts_b"), "product_b")
+        .select(
+            "product_a",
+            "product_b",
+            "receipts",
+            "receipts_a",
+            "receipts_b",
+            (F.col("receipts") * all_receipts / (F.col("receipts_a").cast("double") * F.col("receipts_b"))).alias("lift"),
+        )
+    )
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) over a view ``transactions_raw``, used by the tests.
 
@@ -158,3 +214,29 @@ FROM {_CLEAN} GROUP BY transaction_id, product HAVING count(*) >= 2"""
 DAILY_SALES_SQL = f"""
 SELECT transaction_date, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units, sum(total_amount) AS revenue
 FROM {_CLEAN} GROUP BY transaction_date ORDER BY transaction_date"""
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH months AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month FROM {_CLEAN}
+),
+cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM months GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS size FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+       count(*) AS customers, count(*) / any_value(size) AS share
+FROM months JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, month"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = rf"""
+WITH items AS (
+  SELECT DISTINCT transaction_id, product FROM {_CLEAN}
+  WHERE product IS NOT NULL AND regexp_matches(transaction_id, '\S')
+),
+by_product AS (SELECT product, count(*) AS n FROM items GROUP BY product),
+pairs AS (
+  SELECT a.product AS product_a, b.product AS product_b, count(*) AS receipts
+  FROM items a JOIN items b ON a.transaction_id = b.transaction_id AND a.product < b.product
+  GROUP BY a.product, b.product
+)
+SELECT product_a, product_b, receipts, a.n AS receipts_a, b.n AS receipts_b,
+       receipts * (SELECT count(DISTINCT transaction_id) FROM items) / (a.n * b.n) AS lift
+FROM pairs JOIN by_product a ON a.product = product_a JOIN by_product b ON b.product = product_b"""

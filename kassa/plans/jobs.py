@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from kassa.operators import sales
 from kassa.operators.cleaning import clean_sales, rejected_rows
+from kassa.operators.names import merged_names, with_merged_names
 from kassa.schemas import CLEAN_SALE
 from kassa.sources.sales_csv import export_csv, read_csv_export
 from kassa.sources.tables import read_table, write_table
@@ -65,6 +66,21 @@ def write_quarantine(spark: SparkSession, raw: DataFrame, root: str) -> DataFram
     return read_table(spark, quarantine_path(root))
 
 
+def merged_path(root: str) -> str:
+    return f"{root}/clean/merged_names"
+
+
+def write_merged_names(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
+    """Write the clean lines under their merged product and category names
+    (``clean/merged_names``), and the table of spellings behind them
+    (``curated/name_spellings``); return that table as written."""
+    clean = write_clean_layer(spark, raw, root)
+    write_table(merged_names(clean), f"{root}/curated/name_spellings")
+    names = read_table(spark, f"{root}/curated/name_spellings")
+    write_table(with_merged_names(clean, names), merged_path(root))
+    return names
+
+
 def run_batch(spark: SparkSession, raw: DataFrame, root: str, quarantine: bool = False) -> BatchResult:
     """Raw sales lines (seven text columns) to the clean and curated layers.
 

@@ -130,3 +130,20 @@ def conflicting_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and revenue per sale date."""
     return sales.daily_sales(_clean(spark, data_dir))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new customers who buy again in later months."""
+    return sales.customer_retention(_clean(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs that share receipts, with their lift."""
+    return sales.products_bought_together(_clean(spark, data_dir))
+
+
+def name_spelling_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged name of every product and category spelling; also writes the
+    clean lines under their merged names."""
+    root = run_folder(spark, "name_spelling_merge")
+    return jobs.write_merged_names(spark, transactions_raw(spark, data_dir), root)

@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from kassa.operators import cleaning, sales
+from kassa.operators import cleaning, names, sales
+from kassa.plans import jobs
 from kassa.plans import sales as plans
 from kassa.schemas import SALE_RAW
 from tests.oracle import assert_same
@@ -62,6 +63,41 @@ def test_empty_clean_layer(spark):
     assert sales.top_products(empty, 5).count() == 0
 
 
+def test_retention_counts_calendar_months(spark):
+    rows = [
+        ("T1", "C1", "a", "X", "1", "1", "2023-12-31"),
+        ("T2", "C1", "a", "X", "1", "1", "2024-01-01"),
+        ("T3", "C2", "a", "X", "1", "1", "2023-12-01"),
+        ("T4", "C2", "b", "X", "1", "1", "2023-12-01"),
+    ]
+    got = sorted((str(r[0]), *r[1:]) for r in sales.customer_retention(_clean(spark, rows)).collect())
+    assert got == [("2023-12-01", 0, 2, 1.0), ("2023-12-01", 1, 1, 0.5)]
+
+
+def test_products_bought_together_leaves_blank_receipts_out(spark):
+    rows = ROWS + [
+        (" ", "C1", "a", "X", "1", "1", "2024-01-01"),
+        (" ", "C1", "d", "X", "1", "1", "2024-01-01"),
+    ]
+    got = [tuple(r) for r in sales.products_bought_together(_clean(spark, rows)).collect()]
+    assert got == [("a", "b", 1, 1, 1, 3.0)]  # T1, T3 and T4 hold a product
+
+
+def test_spellings_merge_without_losing_lines(spark, tmp_path):
+    spelled = ["Größe", "GRÖSSE ", "GRÖSSE ", "gro sse", None, "Mug", "\tmug"]
+    rows = [(f"T{i}", "C", name, None, "1", "1", "2024-01-01") for i, name in enumerate(spelled)]
+    found = jobs.write_merged_names(spark, spark.createDataFrame(rows, SALE_RAW), str(tmp_path))
+    assert {r.spelling: (r.merged_name, r.lines) for r in found.collect()} == {
+        "Größe": ("GRÖSSE ", 1),
+        "GRÖSSE ": ("GRÖSSE ", 2),
+        "gro sse": ("gro sse", 1),
+        "Mug": ("\tmug", 1),
+        "\tmug": ("\tmug", 1),
+    }
+    written = {r.transaction_id: r.product for r in spark.read.parquet(jobs.merged_path(str(tmp_path))).collect()}
+    assert [written[f"T{i}"] for i in range(7)] == ["GRÖSSE "] * 3 + ["gro sse", None, "\tmug", "\tmug"]
+
+
 BATCH_QUERIES = [
     ("clean_sales", cleaning.CLEAN_SALES_SQL, False),
     ("dedupe_rows", cleaning.DEDUPE_ROWS_SQL, False),
@@ -86,6 +122,9 @@ BATCH_QUERIES = [
     ("customer_summary", sales.CUSTOMER_SUMMARY_SQL, False),
     ("conflicting_transaction_ids", sales.CONFLICTING_TRANSACTION_IDS_SQL, False),
     ("daily_sales", sales.DAILY_SALES_SQL, True),
+    ("customer_retention", sales.CUSTOMER_RETENTION_SQL, False),
+    ("products_bought_together", sales.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    ("name_spelling_merge", names.MERGED_NAMES_SQL, False),
 ]
 
 
