@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 from kassa import config
 from kassa.plans import dashboard, jobs
 from kassa.schemas import EVENT, SALE_RAW
+from kassa.session import make_folder
 from kassa.sources.sales_csv import read_sales_cells
 from kassa.streaming import ingest, live
 
@@ -53,6 +54,7 @@ def _ingest(args) -> None:
 
 def _live(args) -> None:
     spark = _session("live")
+    make_folder(spark, args.log)  # the ingest may not have written anything yet
     stream = spark.readStream.schema(EVENT).parquet(args.log)
     live.run_live_metrics(stream, args.out, args.checkpoint, args.trigger).awaitTermination()
 

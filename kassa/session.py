@@ -36,3 +36,10 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of job ``name``."""
     return f"{shared_root(spark)}/kassa/{name}-{uuid.uuid4().hex}"
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` in its own file system unless it exists."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).mkdirs(folder)

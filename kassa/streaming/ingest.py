@@ -18,12 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kassa.operators.drops import parse_lines
+from kassa.session import make_folder
 
 DEFAULT_TRIGGER = "5 seconds"
 
 
 def read_event_stream(spark: SparkSession, landing_dir: str, max_files: int = 1) -> DataFrame:
-    """Streaming events from the JSON-lines files landing in ``landing_dir``."""
+    """Streaming events from the JSON-lines files landing in ``landing_dir``.
+
+    The folder is created if it does not exist, so the ingest can start before
+    the first file lands.
+    """
+    make_folder(spark, landing_dir)
     lines = spark.readStream.option("maxFilesPerTrigger", max_files).text(landing_dir)
     return parse_lines(lines, "value")
 

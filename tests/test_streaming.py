@@ -206,3 +206,12 @@ def test_nothing_published_yet(spark, scratch):
     assert metrics.read_trend(spark, root).count() == 0
     assert metrics.read_latest_events(spark, root).count() == 0
     assert metrics.read_ranking(spark, root, "city").count() == 0
+
+
+def test_ingest_starts_before_anything_has_landed(spark, tmp_path):
+    landing, log, checkpoint = (str(tmp_path / name) for name in ("new/landing", "log", "checkpoint"))
+    ingest.ingest_events(spark, landing, log, checkpoint, trigger=None).awaitTermination()
+    # An event made up for this test.
+    (tmp_path / "new/landing/first.json").write_text('{"product": "a", "price": 1.5, "city": "b"}\n')
+    ingest.ingest_events(spark, landing, log, checkpoint, trigger=None).awaitTermination()
+    assert [r.product for r in read_event_log(spark, log).collect()] == ["a"]
