@@ -4,6 +4,9 @@ How many distinct sites show a line is estimated with one HyperLogLog sketch
 per line, merged while aggregating, so a line on millions of pages takes no
 more room than a rare one. Where the estimate is too close to the threshold
 to be trusted, the sites are counted exactly.
+
+Short lines also occur by chance ("Yes.", a closing bracket), so more sites
+have to show them.
 """
 
 from __future__ import annotations
@@ -16,40 +19,49 @@ from pyspark.sql import functions as F
 from kassa.llm.tables import documents, free_name, stored
 
 MIN_SITES = 3
-MIN_WORDS = 4
+MIN_WORDS = 4  # lines of fewer words are short
+SHORT_SITES = 10
+# Scripts without spaces between words; two of their characters count as a word.
+_UNSPACED = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+_WORD = rf"(?:[{_UNSPACED}]{{1,2}}+|[^\s{_UNSPACED}]++)"
 _LINE = ["line_1", "line_2"]  # two hashes together name a line
 
 
 def _lines(docs: DataFrame, site: str, min_words: int) -> DataFrame:
-    """Every line with at least ``min_words`` words: where it is and on which site."""
+    """Every line that is not empty: where it is, on which site, and whether it
+    has fewer than ``min_words`` words."""
     text = F.col("text").cast("string")
     at = docs.select(F.col("doc_id").alias("doc"), F.xxhash64(F.col(site)).alias("site"), F.posexplode(F.split(text, "\n")).alias("pos", "line"))
-    at = at.withColumn("line", F.trim("line")).where(F.size(F.split("line", r"\s+")) >= min_words)
-    return at.select("doc", "pos", "site", F.xxhash64("line").alias("line_1"), F.hash("line").alias("line_2"))
+    at = at.withColumn("line", F.trim("line")).where(F.col("line").rlike(r"\S"))
+    short = ~F.col("line").rlike(rf"^(?:\s*+{_WORD}){{{min_words}}}")
+    return at.select("doc", "pos", "site", short.alias("short"), F.xxhash64("line").alias("line_1"), F.hash("line").alias("line_2"))
 
 
-def boilerplate(lines: DataFrame, min_sites: int = MIN_SITES, precision: int = 12) -> DataFrame:
-    """The lines found on at least ``min_sites`` distinct sites, and ``home``:
-    the smallest id of a document that has the line."""
-    sketches = lines.groupBy(*_LINE).agg(F.hll_sketch_agg("site", precision).alias("sites"), F.min("doc").alias("home"))
+def boilerplate(lines: DataFrame, min_sites: int = MIN_SITES, short_sites: int = SHORT_SITES, precision: int = 12) -> DataFrame:
+    """The lines found on at least ``min_sites`` distinct sites (short ones:
+    ``short_sites``), and ``home``: the smallest id of a document that has the line."""
+    sketches = lines.groupBy(*_LINE).agg(F.hll_sketch_agg("site", precision).alias("sites"), F.min("doc").alias("home"), F.max("short").alias("short"))
+    needed = F.when(F.col("short"), short_sites).otherwise(min_sites)
     # Three standard errors of the estimate, and one site at least.
-    margin = max(1, math.ceil(3 * 1.04 / math.sqrt(2**precision) * min_sites))
-    spread = sketches.select(*_LINE, "home", F.hll_sketch_estimate("sites").alias("sites"))
-    spread = stored(spread.where(F.col("sites") >= min_sites - margin), "line-spread")
-    unsure = spread.where(F.col("sites") <= min_sites + margin)
+    margin = max(1, math.ceil(3 * 1.04 / math.sqrt(2**precision) * max(min_sites, short_sites)))
+    spread = sketches.select(*_LINE, "home", needed.alias("needed"), F.hll_sketch_estimate("sites").alias("sites"))
+    spread = stored(spread.where(F.col("sites") >= F.col("needed") - margin), "line-spread")
+    unsure = spread.where(F.col("sites") <= F.col("needed") + margin)
     counted = lines.join(unsure.select(*_LINE), _LINE, "left_semi").select(*_LINE, "site").distinct().groupBy(*_LINE).count()
-    exact = unsure.join(counted.where(F.col("count") >= min_sites), _LINE, "left_semi")
-    return spread.where(F.col("sites") > min_sites + margin).union(exact).select(*_LINE, "home")
+    exact = unsure.join(counted, _LINE).where(F.col("count") >= F.col("needed"))
+    sure = spread.where(F.col("sites") > F.col("needed") + margin)
+    return sure.select(*_LINE, "home").union(exact.select(*_LINE, "home"))
 
 
-def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, min_words: int = MIN_WORDS, removed: str | None = None, length: str | None = None) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, min_words: int = MIN_WORDS, short_sites: int = SHORT_SITES, removed: str | None = None, length: str | None = None) -> DataFrame:
     """``docs`` with boilerplate lines cut out of ``text``.
 
     A line (compared without outer spaces) is boilerplate if it stands on at
     least ``min_sites`` distinct sites; a missing site counts as one site.
-    Lines of fewer than ``min_words`` words are left alone. The document with
-    the smallest id that has a line keeps it, so nothing disappears from the
-    corpus as a whole, and a page that others mirror stays complete. No row is
+    Lines of fewer than ``min_words`` words need at least ``short_sites``, and
+    never fewer than the others. The document with the smallest id that has a
+    line keeps it, so nothing disappears from the corpus as a whole, and a page
+    that others mirror stays complete. No row is
     dropped: a document that consists of boilerplate ends up with an empty
     text. Null texts and documents without an id stay as they are.
 
@@ -57,7 +69,7 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
     ``length`` one of ``docs`` that holds the text's length in characters.
     """
     lines = stored(_lines(docs, site, min_words), "lines")
-    hits = lines.where("doc is not null").join(boilerplate(lines, min_sites), _LINE).where("doc <> home")
+    hits = lines.where("doc is not null").join(boilerplate(lines, min_sites, max(min_sites, short_sites)), _LINE).where("doc <> home")
     cut, doc = free_name(docs, "cut"), free_name(docs, "doc")
     hits = hits.groupBy(F.col("doc").alias(doc)).agg(F.collect_set("pos").alias(cut))
     every = F.split(F.col("text"), "\n")

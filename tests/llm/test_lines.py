@@ -14,6 +14,14 @@ def test_lines_of_many_sites_stay_once(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in rows.values())
 
 
+def test_short_lines_need_more_sites(spark):
+    notice, everywhere = "版权所有未经许可不得转载", "All rights reserved."
+    texts = [f"{notice}\n{everywhere}\nYes." if i < 3 else f"{everywhere}\nYes." if i < 9 else everywhere for i in range(12)]
+    found = lines.remove_boilerplate(docs(spark, texts, [f"site{i}" for i in range(12)]))
+    rows = {r["doc_id"]: r["text"] for r in found.collect()}
+    assert [rows[i] for i in range(1, 13)] == [texts[0], *["Yes."] * 8, *[""] * 3]
+
+
 def test_near_the_threshold_sites_are_counted(spark):
     """With a very coarse sketch, estimates alone would be wrong."""
     texts, sites = [], []
