@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,22 +95,31 @@ def _describe(word: str) -> np.ndarray:
     return out
 
 
-def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, steps: int = 60) -> np.ndarray:
+def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, steps: int = 60, rows: int = 4096) -> np.ndarray:
     """Linear support vector machine (squared hinge loss) by Newton's method
-    with step halving; the last weight is the bias."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    ridge = np.eye(x.shape[1])
+    with step halving; the last weight is the bias. Sums run over ``rows`` rows
+    at a time, so ``x`` is never copied as a whole."""
+    parts = [slice(start, start + rows) for start in range(0, len(x), rows)]
+    ridge = np.eye(x.shape[1] + 1)
     ridge[-1, -1] = 1e-6
 
+    def slack(w: np.ndarray) -> np.ndarray:
+        return 1 - y * (np.concatenate([x[part].astype(float) @ w[:-1] for part in parts]) + w[-1])
+
     def loss(w: np.ndarray) -> float:
-        return float(w @ ridge @ w + (cost * np.maximum(0, 1 - y * (x @ w)) ** 2).sum())
+        return float(w @ ridge @ w + (cost * np.maximum(0, slack(w)) ** 2).sum())
 
-    w = np.zeros(x.shape[1])
+    w = np.zeros(x.shape[1] + 1)
     now = loss(w)
     for _ in range(steps):
-        inside = y * (x @ w) < 1
-        xi, ci = x[inside], cost[inside]
-        step = np.linalg.solve(ridge + xi.T @ (ci[:, None] * xi), xi.T @ (ci * y[inside])) - w
+        inside = slack(w) > 0
+        left, right = ridge.copy(), np.zeros(len(w))
+        for part in parts:
+            xi = x[part][inside[part]].astype(float)
+            xi, ci = np.hstack([xi, np.ones((len(xi), 1))]), cost[part][inside[part]]
+            left += xi.T @ (ci[:, None] * xi)
+            right += xi.T @ (ci * y[part][inside[part]])
+        step = np.linalg.solve(left, right) - w
         size = 1.0
         while (after := loss(w + size * step)) > now and size > 1e-4:
             size /= 2
@@ -137,7 +147,7 @@ class Model:
 NO_WORDS = -5.0
 
 
-def fit_words(found: list[str], toxic: np.ndarray, clean: np.ndarray, landmarks: int = 250, negatives: int = 10_000, rounds: int = 3, strictness: float = 10.0) -> tuple[np.ndarray, float]:
+def fit_words(found: list[str], toxic: np.ndarray, clean: np.ndarray, landmarks: int = 300, negatives: int = 20_000, rounds: int = 3, strictness: float = 10.0) -> tuple[np.ndarray, float]:
     """Train on words with the number of toxic and clean sentences that hold
     each. Returns the weights per letter triple and the bias."""
     base = max(toxic.sum(), 1) / max(toxic.sum() + clean.sum(), 1)
@@ -226,13 +236,24 @@ def _sentence_words(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("text").cast("string"), F.col("toxic").cast("int")).mapInArrow(run, "word string, toxic int")
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 6_000, max_words: int = 40_000) -> Model:
+def _training_words(counts: DataFrame, max_words: int, max_clean: int) -> pd.DataFrame:
+    """The ``max_words`` words that occur in most toxic, then in most other
+    sentences, and besides them up to ``max_clean`` seen in clean ones only."""
+    counts = stored(counts, "word-counts")
+    some = counts.where("toxic > 0").orderBy(F.desc("toxic"), F.desc("clean"), "word").limit(max_words).toPandas()
+    none = counts.where("toxic = 0").orderBy(F.desc("clean"), "word").limit(max_clean + max_words - len(some)).toPandas()
+    return pd.concat([some, none], ignore_index=True)
+
+
+def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 6_000, max_words: int = 50_000, max_clean: int = 20_000) -> Model:
     """Train on documents with a 0 or 1 in ``labels.toxic``.
 
     At most ``max_documents`` labelled documents are used, chosen by a hash of
     their id, and of their words the ``max_words`` that occur in most toxic,
-    then in most other sentences. Labels without a document, or null, are
-    ignored. Without a toxic label nothing counts as toxic.
+    then in most other sentences. ``max_clean`` more places are kept for words
+    seen in clean sentences only, which show the machine what is harmless.
+    Labels without a document, or null, are ignored. Without a toxic label
+    nothing counts as toxic.
     """
     chosen = (
         labels.where("toxic in (0, 1) and doc_id is not null")
@@ -242,14 +263,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 6_000, max_word
         .limit(max_documents)
     )
     sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-texts")
-    counts = (
-        _sentence_words(sample)
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-        .orderBy(F.desc("toxic"), F.desc("clean"), "word")
-        .limit(max_words)
-        .toPandas()
-    )
+    counts = _sentence_words(sample).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    counts = _training_words(counts, max_words, max_clean)
     weights, bias = fit_words(counts["word"].tolist(), counts["toxic"].to_numpy(float), counts["clean"].to_numpy(float))
     tops = _top_scores(sample, weights, bias).join(F.broadcast(chosen), "doc_id").select("top", "toxic").toPandas()
     return Model(weights, bias, *fit_curve(tops["top"].to_numpy(float), tops["toxic"].to_numpy(float)))

@@ -35,6 +35,15 @@ def test_recognises_changed_insults(spark):
     assert len(odd_scores) == 11 and all(0 <= s < 0.3 for s in odd_scores)
 
 
+def test_clean_words_are_trained_on_beside_many_toxic_ones(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(toxicity, "fit_words", lambda found, *counts: seen.extend(found) or (toxicity.np.zeros(64**3, "f4"), 0.0))
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
+    given = docs(spark, [" ".join(f"t{i}" for i in range(60_000)), "harmless words"])
+    toxicity.fit(given, labels)
+    assert {"harmless", "words"} <= set(seen) and len(seen) == 50_002
+
+
 def test_without_toxic_labels(spark):
     labels = spark.createDataFrame([(1, 0), (2, None), (None, 1), (99, 1)], "doc_id long, toxic int")
     for given in (docs(spark, ["some text", "more text"]), docs(spark, [])):
