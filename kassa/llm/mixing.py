@@ -21,7 +21,8 @@ from kassa.llm.tables import documents, free_name, in_order, running, stored
 
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
-KNAPSACK = 1 << 16  # the knapsack fits remainders up to this many words
+KNAPSACK = 1 << 16  # the knapsack fits remainders up to this many words,
+LARGEST_KNAPSACK = 1 << 20  # or up to this many where texts are long
 MOST_SOURCES = 1_000_000
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -48,6 +49,8 @@ def fill(lengths: np.ndarray, counts: np.ndarray, budget: int, knapsack: int = K
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
+    # Room for several of the longest texts, so that they can be combined.
+    knapsack = max(knapsack, min(4 * int(lengths.max()), LARGEST_KNAPSACK))
     taken = np.array([int(c) * budget // total for c in counts.tolist()], np.int64)
     left = budget - int((lengths * taken).sum())
     order = np.argsort(-lengths, kind="stable")
@@ -58,10 +61,16 @@ def fill(lengths: np.ndarray, counts: np.ndarray, budget: int, knapsack: int = K
         if more > 0:
             taken[i] += more
             left -= more * int(lengths[i])
-    if left > knapsack:
+    for i in order:  # texts too long for the knapsack
+        if left <= knapsack:
+            break
+        more = min(int(counts[i] - taken[i]), left // int(lengths[i]))
+        taken[i] += more
+        left -= more * int(lengths[i])
+    if left > knapsack:  # nothing that is left over fits
         return taken
     # reached_by[s]: the bundle with which the sum s was reached first.
-    reached_by = np.full(left + 1, -1, np.int64)
+    reached_by = np.full(left + 1, -1, np.int32)
     reached = np.zeros(left + 1, bool)
     reached[0] = True
     bundles: list[tuple[int, int]] = []

@@ -31,6 +31,15 @@ def test_fill_comes_as_near_as_possible():
     assert int((many * np.arange(1, 500)).sum()) == 12_345_678
 
 
+def test_fill_with_few_very_long_texts():
+    def words(lengths, budget):
+        return int((mixing.fill(np.array(lengths), np.ones(len(lengths), int), budget) * lengths).sum())
+
+    assert words([80_000, 81_000, 82_000], 90_000) == 82_000
+    assert words([100_000, 100_001, 100_002, 150_000], 300_003) == 300_003
+    assert words([8_000_000, 9_000_000, 30_000_000], 10_000_000) == 9_000_000
+
+
 def test_mix(spark):
     texts = ["w " * (i % 17 + 1) for i in range(300)]
     sources = [("a", "b", "b", None)[i % 4] for i in range(300)]
