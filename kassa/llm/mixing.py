@@ -3,9 +3,9 @@
 Each source gets a budget of words. Whole repeats of the source come first.
 The rest is a subset-sum problem over document lengths: how many documents of
 each exact length to take so that their words add up to what is left. Documents
-are counted by length; an even share of every length is taken, and a bounded
-knapsack fills the small remainder. Which documents of a length are taken is
-decided by a seeded order.
+are counted by length; an even share of every length is taken, rounded up or down by a
+seeded draw, and a bounded knapsack fills the small remainder. Which documents
+of a length are taken is decided by a seeded order.
 """
 
 from __future__ import annotations
@@ -43,24 +43,26 @@ def targets(sizes: Sequence[int], weights: Sequence[float], most_repeats: float
     return out
 
 
-def fill(lengths: np.ndarray, counts: np.ndarray, budget: int, knapsack: int = KNAPSACK) -> np.ndarray:
+def fill(lengths: np.ndarray, counts: np.ndarray, budget: int, knapsack: int = KNAPSACK, seed: int = 7) -> np.ndarray:
     """How many documents of each length to take, at most ``counts``, so that
-    their words come as near below ``budget`` as possible."""
+    their words come as near below ``budget`` as possible. Long and short
+    documents have the same chance."""
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
+    draw = np.random.default_rng(seed)
+    longest = int(lengths.max())
+    order = np.argsort(-lengths, kind="stable")
     # Room for several of the longest texts, so that they can be combined.
-    knapsack = max(knapsack, min(4 * int(lengths.max()), LARGEST_KNAPSACK))
-    taken = np.array([int(c) * budget // total for c in counts.tolist()], np.int64)
+    knapsack = max(knapsack, min(4 * longest, LARGEST_KNAPSACK))
+    taken = np.zeros(len(lengths), np.int64)
+    if budget > knapsack:
+        # One draw shifts where the running total of all shares is rounded. By
+        # order of length, that moves the sum by one longest text at most.
+        share = max(0, budget - max(knapsack // 2, longest)) / total
+        ends = np.floor(np.cumsum(counts[order]) * share + draw.random()).astype(np.int64)
+        taken[order] = np.diff(ends, prepend=0)
     left = budget - int((lengths * taken).sum())
-    order = np.argsort(-lengths, kind="stable")
-    for i in order:
-        if left <= knapsack:
-            break
-        more = min(int(counts[i] - taken[i]), (left - knapsack // 2) // int(lengths[i]))
-        if more > 0:
-            taken[i] += more
-            left -= more * int(lengths[i])
     for i in order:  # texts too long for the knapsack
         if left <= knapsack:
             break
@@ -74,7 +76,7 @@ def fill(lengths: np.ndarray, counts: np.ndarray, budget: int, knapsack: int = K
     reached = np.zeros(left + 1, bool)
     reached[0] = True
     bundles: list[tuple[int, int]] = []
-    for i in order:
+    for i in draw.permutation(len(lengths)):
         length, free, size = int(lengths[i]), int(counts[i] - taken[i]), 1
         while free > 0 and length * size <= left and not reached[left]:
             size = min(size, free)
@@ -128,7 +130,7 @@ def mix(docs: DataFrame, source: str = "source", weights: Sequence[float] = WEIG
         some = lengths["size"].to_numpy() > 0
         extra = np.zeros(len(lengths), np.int64)
         if repeats < most_repeats and some.any():
-            extra[some] = fill(lengths["size"].to_numpy()[some], lengths["count"].to_numpy()[some], round(target - repeats * source_size))
+            extra[some] = fill(lengths["size"].to_numpy()[some], lengths["count"].to_numpy()[some], round(target - repeats * source_size), seed=seed)
         return lengths.assign(source_size=source_size, target=target, repeats=repeats, extra=extra)[
             ["source", "size", "first", "source_size", "target", "repeats", "extra"]
         ]

@@ -40,6 +40,15 @@ def test_fill_with_few_very_long_texts():
     assert words([8_000_000, 9_000_000, 30_000_000], 10_000_000) == 9_000_000
 
 
+def test_fill_gives_short_texts_of_a_rare_length_a_chance():
+    for lengths in (np.arange(100, 460), np.arange(100, 2000)):
+        budget = int(lengths.sum()) // 2
+        runs = [mixing.fill(lengths, np.ones(len(lengths), int), budget, seed=seed) for seed in range(20)]
+        assert all(int((taken * lengths).sum()) == budget for taken in runs)
+        short = np.mean(runs, axis=0)[: len(lengths) // 3]
+        assert 0.3 < short.mean() < 0.7 and (short > 0).mean() > 0.95
+
+
 def test_mix(spark):
     texts = ["w " * (i % 17 + 1) for i in range(300)]
     sources = [("a", "b", "b", None)[i % 4] for i in range(300)]
