@@ -7,6 +7,13 @@ end; it is then emitted once and its state dropped, and events arriving
 later for it are ignored.  Final buckets are appended to a Parquet table
 by the file sink (exactly once across restarts).
 
+The time seen moves with the events, but never past the arrival of their
+file, so a clock that runs days ahead can't make other events late. An event
+dated after its file's arrival still counts in its own bucket, as a separate
+row that becomes final with the events that arrived with it; reading the trend
+adds up a bucket's rows. File times are read in the session's time zone, which
+should be that of the event times.
+
 Watermarks need a zoned timestamp, so the local event time is carried as
 the same wall-clock reading in UTC (time zone independent both ways).
 """
@@ -26,20 +33,24 @@ FINAL_BUCKETS = "bucket_start timestamp_ntz, revenue double"
 
 
 def watermarked_trend(stream: DataFrame, delay: str = DEFAULT_DELAY, every_seconds: int = TREND_SECONDS) -> DataFrame:
-    """Final per-bucket revenue of a stream of raw events."""
-    local = to_event_time(F.col("timestamp"))
+    """Final per-bucket revenue of a stream of raw events read from files."""
+    at, arrived = F.col("at"), F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     timed = stream.select(
-        F.timestamp_micros(epoch_micros(local)).alias("event_time"),
+        epoch_micros(to_event_time(F.col("timestamp"))).alias("at"),
+        epoch_micros(arrived).alias("arrived"),
         usable_price(F.col("price")).alias("price"),
-    ).where(F.col("event_time").isNotNull())
+    ).where(at.isNotNull())
+    timed = timed.select(
+        F.timestamp_micros(F.least("at", "arrived")).alias("seen"),
+        (at - F.pmod(at, F.lit(every_seconds * 1_000_000))).alias("bucket"),
+        "price",
+    )
     buckets = (
-        timed.withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", f"{every_seconds} seconds").alias("w"))
+        timed.withWatermark("seen", delay)
+        .groupBy(F.window("seen", f"{every_seconds} seconds"), "bucket")
         .agg(F.coalesce(money_sum(F.col("price")), F.lit(0.0)).alias("revenue"))
     )
-    return buckets.select(
-        F.timestamp_add("MICROSECOND", F.unix_micros(F.col("w.start")), epoch()).alias("bucket_start"), "revenue"
-    )
+    return buckets.select(F.timestamp_add("MICROSECOND", F.col("bucket"), epoch()).alias("bucket_start"), "revenue")
 
 
 def run_watermarked_trend(
@@ -64,4 +75,5 @@ def run_watermarked_trend(
 def read_final_trend(spark: SparkSession, out_dir: str, every_seconds: int = TREND_SECONDS) -> DataFrame:
     """The final buckets so far, dense between the first and last of them."""
     final = spark.read.schema(FINAL_BUCKETS).parquet(out_dir)
+    final = final.groupBy("bucket_start").agg(money_sum(F.col("revenue")).alias("revenue"))
     return fill_trend(final, every_seconds)

@@ -3,7 +3,9 @@ batch counterparts however the input is split into micro-batches."""
 
 import math
 import os
+from datetime import datetime, timedelta, timezone
 
+import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -139,11 +141,12 @@ def test_watermark_drops_events_that_arrive_too_late(spark, scratch):
         # Five hours behind the watermark, after its bucket was emitted.
         [(1, "a", 4.0, "c", "2026-02-01 00:00:02")],
     ]
+    arrived = datetime(2026, 2, 1, 6, 0, 1, tzinfo=timezone.utc).timestamp()
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, EVENT).coalesce(1).write.parquet(os.path.join(src, f"b{i}"))
         path = os.path.join(src, f"b{i}")
         for f in os.listdir(path):
-            os.utime(os.path.join(path, f), (1_000_000 + i, 1_000_000 + i))
+            os.utime(os.path.join(path, f), (arrived + i, arrived + i))
     stream = spark.readStream.schema(EVENT).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "*"))
     out = os.path.join(scratch, "final")
     q = watermark.run_watermarked_trend(stream, out, os.path.join(scratch, "ckpt"), delay="1 hour", trigger=None)
@@ -152,6 +155,25 @@ def test_watermark_drops_events_that_arrive_too_late(spark, scratch):
     assert final == {"2026-02-01T00:00:00": 1.0, "2026-02-01T03:00:00": 2.0}
 
 
+@pytest.mark.parametrize("batches", [4, 8, 40])
+def test_a_fast_clock_does_not_make_other_events_late(spark, scratch, batches):
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "final")
+    os.makedirs(src)
+    start = datetime(2026, 2, 1, tzinfo=timezone.utc)
+    for i in range(40):
+        times = [start + timedelta(hours=i)] + [start + timedelta(days=10)] * (i == 1)
+        rows = [(1, "a", 1.0, "c", f"{t:%Y-%m-%d %H:%M:%S}") for t in times]
+        path = os.path.join(src, f"{i:02}.parquet")
+        pd.DataFrame(rows, columns=["user_id", "product", "price", "city", "timestamp"]).astype({"user_id": "int32"}).to_parquet(path)
+        os.utime(path, (times[0].timestamp() + 5,) * 2)
+    stream = spark.readStream.schema(EVENT).option("maxFilesPerTrigger", 40 // batches).parquet(src)
+    watermark.run_watermarked_trend(stream, out, os.path.join(scratch, "ckpt"), trigger=None).awaitTermination()
+    final = {r.bucket_start: r.revenue for r in watermark.read_final_trend(spark, out).where("revenue > 0").collect()}
+    # The last two hours are not final yet.
+    hours = [timedelta(hours=i) for i in range(38)] + [timedelta(days=10)]
+    assert final == {start.replace(tzinfo=None) + h: 1.0 for h in hours}
+
+
 @pytest.mark.parametrize("cap", [1, 2])
 def test_files_per_trigger_cap(spark, scratch, cap):
     landing = os.path.join(scratch, "landing")
