@@ -33,9 +33,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mixed_documents(docs)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document in the mix."""
-    return bpe.encode(docs, bpe.read_ranks(spark))
+def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The token ids of every document in the mix, and the digest of the text
+    they decode to."""
+    return bpe.encode_and_decode(docs, bpe.read_ranks(spark))
 
 
 STAGES = [
@@ -43,7 +44,7 @@ STAGES = [
     ("line dedup", drop_boilerplate),
     ("SimHash near-dedup", drop_near_duplicates),
     ("mixing sources to target weights", mix_sources),
-    ("byte-level BPE encoding and decoding", encode),
+    ("byte-level BPE encoding and decoding", encode_and_decode),
 ]
 
 

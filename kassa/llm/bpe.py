@@ -236,6 +236,13 @@ def _coder(ranks: Broadcast) -> tuple[Encoder, Decoder]:
     return _coders[name]
 
 
+def _decoded_sha256(decoder: Decoder, ids: bytes) -> str:
+    decoded = hashlib.sha256()
+    for chunk in decoder.chunks(ids):
+        decoded.update(chunk.encode())
+    return decoded.hexdigest()
+
+
 def encode(docs: DataFrame, ranks: Broadcast) -> DataFrame:
     """``doc_id`` and ``ids`` (binary, little-endian unsigned 32-bit) of every
     document. Null texts count as empty and have no ids."""
@@ -261,6 +268,21 @@ def decode(encoded: DataFrame, ranks: Broadcast) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
 
 
+def encode_and_decode(docs: DataFrame, ranks: Broadcast) -> DataFrame:
+    """``encode``'s output with ``decoded_sha256``, the digest of the text (in
+    UTF-8) that the ids decode to."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = _coder(ranks)
+        for batch in batches:
+            ids = [encoder.encode(text.as_py() or "") for text in batch.column(1)]
+            digests = pa.array((_decoded_sha256(decoder, i) for i in ids), pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), digests], ["doc_id", "ids", "decoded_sha256"])
+
+    schema = "doc_id long, ids binary, decoded_sha256 string"
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
+
+
 def round_trip(docs: DataFrame, ranks: Broadcast) -> DataFrame:
     """Encode every document and decode its ids again, in one pass.
 
@@ -275,12 +297,9 @@ def round_trip(docs: DataFrame, ranks: Broadcast) -> DataFrame:
             counts, ids_sha, text_sha = [], [], []
             for text in batch.column(1):
                 ids = encoder.encode(text.as_py() or "")
-                decoded = hashlib.sha256()
-                for chunk in decoder.chunks(ids):
-                    decoded.update(chunk.encode())
                 counts.append(len(ids) // 4)
                 ids_sha.append(hashlib.sha256(ids).hexdigest())
-                text_sha.append(decoded.hexdigest())
+                text_sha.append(_decoded_sha256(decoder, ids))
             columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(text_sha, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 

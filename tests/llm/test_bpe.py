@@ -7,6 +7,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from kassa.llm import bpe
 from tests.llm.rows import ODD, docs, odd
 
@@ -61,3 +62,9 @@ def test_documents(spark, reference):
     back = bpe.decode(bpe.encode(odd(spark), shared), shared)
     assert {r["doc_id"]: r["text"] for r in back.collect()} == {i: t or "" for i, t in enumerate(ODD, 1)}
     assert bpe.round_trip(docs(spark, []), shared).count() == 0
+
+
+def test_the_corpus_pipeline_decodes_what_it_encodes(spark):
+    rows = corpus_pipeline.STAGES[-1][1](spark, odd(spark), "").collect()
+    assert {r["doc_id"]: r["decoded_sha256"] for r in rows} == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(ODD, 1)}
+    assert all(r["ids"] for r in rows if ODD[r["doc_id"] - 1])
