@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kassa.operators import events
 from kassa.session import run_folder
 from kassa.sources.event_log import read_event_log
-from kassa.streaming.publish import latest_version, record_version
+from kassa.streaming.publish import KEEP_SECONDS, VersionPruner, latest_version, record_version
 
 REFRESH_SECONDS = 5.0
 
@@ -59,14 +59,18 @@ def run_dashboard(
     out_root: str,
     every_seconds: float = REFRESH_SECONDS,
     refreshes: int | None = None,
+    keep_seconds: float = KEEP_SECONDS,
 ) -> int:
     """Refresh every ``every_seconds`` (``refreshes`` times, or forever).
-    Returns the last version published."""
+    Readers of a replaced version have ``keep_seconds`` to finish. Returns the
+    last version published."""
+    pruner = VersionPruner(spark, keep_seconds)
     version = (latest_version(spark, out_root) or 0) + 1
     done = 0
     while refreshes is None or done < refreshes:
         started = time.monotonic()
         refresh(spark, log_dir, out_root, version)
+        pruner.wrote(out_root, version, panels_names())
         done += 1
         if refreshes is not None and done >= refreshes:
             break

@@ -9,8 +9,9 @@ all history on every refresh would show it.
   keyed by city or product (a few rows per distinct key, however many
   events) in complete mode; each batch's complete result is published as a
   new version.
-* The revenue trend keeps one state row per non-empty 10-second bucket; the
-  dense grid with its empty buckets is generated when the result is read.
+* The revenue trend keeps one row per non-empty 10-second bucket, stored by
+  day; a batch rewrites only the days that it touches. The dense grid with its
+  empty buckets is generated when the result is read.
 * The newest-events feed cannot be a streaming sort, so each batch merges
   its rows into the previous published top n and publishes the new top n
   under its own batch id: replaying a batch reads the same previous version
@@ -23,14 +24,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kassa.functions.money import money_sum, usable_price
 from kassa.operators.events import LATEST_N, TREND_SECONDS, bucket_sums, fill_trend, latest_order, parse_event_time
 from kassa.schemas import EVENT_COLUMNS, TIMED_EVENT
-from kassa.streaming.publish import VersionPruner, latest_version, read_latest, read_version, write_version
+from kassa.streaming.days import DAY, fold_days, read_days, unused_days
+from kassa.streaming.publish import (
+    VersionPruner,
+    latest_version,
+    read_latest,
+    read_version,
+    record_version,
+    version_parts,
+    write_version,
+)
 
 CITY_STATE = "city string, n bigint, revenue double, priced bigint"
 KPI_SCHEMA = "total_transactions bigint, total_revenue double, avg_transaction double, unique_cities bigint"
@@ -53,11 +63,11 @@ def _start(
 # Headline KPIs
 
 
-def keyed_state(stream: DataFrame, key: str) -> DataFrame:
-    """Per ``key`` value (null included): events, revenue of usable prices,
+def keyed_state(stream: DataFrame, *keys: str) -> DataFrame:
+    """Per value of ``keys`` (null included): events, revenue of usable prices,
     and how many prices were usable."""
     price = usable_price(F.col("price"))
-    return stream.groupBy(key).agg(
+    return stream.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         money_sum(price).alias("revenue"),
         F.count(price).alias("priced"),
@@ -72,12 +82,17 @@ def city_state(stream: DataFrame) -> DataFrame:
 
 def kpis_from_city_state(state: DataFrame) -> DataFrame:
     """The headline KPI row from per-city state."""
-    return state.agg(
+    return state.agg(*city_state_kpis())
+
+
+def city_state_kpis() -> list[Column]:
+    """The four headline aggregates over rows of per-city state."""
+    return [
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_transactions"),
         F.coalesce(money_sum(F.col("revenue")), F.lit(0.0)).alias("total_revenue"),
         F.try_divide(money_sum(F.col("revenue")), F.sum("priced")).alias("avg_transaction"),
         F.count("city").cast("long").alias("unique_cities"),
-    )
+    ]
 
 
 def running_kpis(stream: DataFrame, out_root: str, checkpoint: str, trigger: str | None = "5 seconds") -> StreamingQuery:
@@ -140,8 +155,13 @@ def read_ranking(spark: SparkSession, out_root: str, key: str) -> DataFrame:
 
 
 def trend_state(stream: DataFrame, every_seconds: int = TREND_SECONDS) -> DataFrame:
-    """Revenue per non-empty bucket of events with a valid time."""
-    return bucket_sums(stream, every_seconds)
+    """Revenue per non-empty bucket of events with a valid time, with its day."""
+    return bucket_sums(stream, every_seconds).withColumn(DAY, F.col("bucket_start").cast("date"))
+
+
+def merge_trend(rows: DataFrame) -> DataFrame:
+    """Add up the revenue of equal buckets."""
+    return rows.groupBy("bucket_start", DAY).agg(money_sum(F.col("revenue")).alias("revenue"))
 
 
 def running_trend(
@@ -153,18 +173,22 @@ def running_trend(
 ) -> StreamingQuery:
     """Keep the per-bucket revenue published; late events revise their
     bucket."""
-    pruner = VersionPruner(stream.sparkSession)
+    spark = stream.sparkSession
+    pruner = VersionPruner(spark)
 
-    def publish(state: DataFrame, batch_id: int) -> None:
-        write_version(state, out_root, batch_id)
-        pruner.wrote(out_root, batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        before = version_parts(spark, out_root, latest_version(spark, out_root, before=batch_id))
+        parts = fold_days(trend_state(batch, every_seconds), out_root, batch_id, before, TREND_STATE, merge_trend)
+        record_version(spark, out_root, batch_id, parts)
+        pruner.wrote(out_root, batch_id, (), unused_days(out_root, before, parts))
 
-    return _start(trend_state(stream, every_seconds), publish, checkpoint, "complete", trigger)
+    return _start(stream.select("price", "timestamp"), publish, checkpoint, "append", trigger)
 
 
 def read_trend(spark: SparkSession, out_root: str, every_seconds: int = TREND_SECONDS) -> DataFrame:
     """The latest published trend, dense, in bucket order."""
-    return fill_trend(read_latest(spark, out_root, TREND_STATE), every_seconds)
+    parts = version_parts(spark, out_root, latest_version(spark, out_root))
+    return fill_trend(read_days(spark, out_root, parts, TREND_STATE).drop(DAY), every_seconds)
 
 
 # --------------------------------------------------------------------------

@@ -5,18 +5,27 @@ whole result to ``<root>/v=<n>`` (replacing a partial write of an earlier
 attempt at the same batch) and then records ``n`` under ``<root>/_versions``.
 Readers take the highest recorded version, so they only ever see complete
 results, and replaying a batch after a failure rewrites the same version
-with the same content.  Versions older than the last few that the running
-query wrote itself are removed as it goes.
+with the same content.
+
+A result can also consist of named parts. A version then writes only the parts
+that changed; its record names, for every part, the version that holds it.
+
+Old versions are removed by age, so that a slow reader can finish.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable, Iterable, Mapping
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-KEEP_VERSIONS = 3
+KEEP_SECONDS = 600.0  # how long readers of a replaced version may take
+
+_RECORD = "recorded long, part string, held_by long"
 
 
 def version_path(root: str, version: int) -> str:
@@ -32,15 +41,26 @@ def record_path(root: str, version: int) -> str:
     return f"{root}/_versions/version={version}"
 
 
-def record_version(spark: SparkSession, root: str, version: int) -> None:
+def record_version(spark: SparkSession, root: str, version: int, parts: Mapping[str, int] | None = None) -> None:
     """Make ``version`` the newest one readers see under ``root``.
 
-    Each record is its own small folder, so old records can be removed with
-    their versions and the record stays as small as the retained history.
+    ``parts`` maps the name of each part to the version that holds it. Each
+    record is one file in a folder of its own: it appears at once, and old
+    records can be removed with their versions.
     """
-    spark.range(1).select(F.lit(version).cast("long").alias("recorded")).write.mode("overwrite").parquet(
-        record_path(root, version)
-    )
+    rows = spark.range(1).select(F.lit(version).cast("long").alias("recorded"))
+    if parts is not None:
+        named = spark.createDataFrame([(version, None, None), *((version, *part) for part in parts.items())], _RECORD)
+        rows = named.coalesce(1)
+    rows.write.mode("overwrite").parquet(record_path(root, version))
+
+
+def version_parts(spark: SparkSession, root: str, version: int | None) -> dict[str, int]:
+    """The parts of a recorded version, and the versions that hold them."""
+    if version is None:
+        return {}
+    rows = spark.read.schema(_RECORD).parquet(record_path(root, version)).where("part is not null")
+    return {row["part"]: row["held_by"] for row in rows.collect()}
 
 
 def write_version(df: DataFrame, root: str, version: int) -> None:
@@ -76,34 +96,39 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType | str) -> D
 
 
 class VersionPruner:
-    """Removes versions that this process published, keeping the newest
-    ``keep``.  Nothing it did not write itself is ever touched."""
+    """Removes versions that this process published, once they have been
+    replaced for ``keep_seconds``. The newest two always stay: the current one,
+    and the one that a repeated batch would start from. Nothing that this
+    process did not write itself is ever touched."""
 
-    def __init__(self, spark: SparkSession, keep: int = KEEP_VERSIONS):
+    def __init__(self, spark: SparkSession, keep_seconds: float = KEEP_SECONDS, clock: Callable[[], float] = time.monotonic):
         self._spark = spark
-        self._keep = keep
-        self._written: dict[str, list[int]] = {}
-
-    def wrote(self, root: str, version: int) -> None:
-        mine = self._written.setdefault(root, [])
-        if version not in mine:
-            mine.append(version)
-        while len(mine) > self._keep:
-            old = mine.pop(0)
-            self._delete(record_path(root, old))
-            self._delete(version_path(root, old))
-
-    def wrote_panels(self, root: str, panels: tuple[str, ...], version: int) -> None:
-        """Like :meth:`wrote` for results that keep one folder per panel
-        under ``root`` and share its version record."""
-        mine = self._written.setdefault(root, [])
-        if version not in mine:
-            mine.append(version)
-        while len(mine) > self._keep:
-            old = mine.pop(0)
-            self._delete(record_path(root, old))
-            for p in panels:
-                self._delete(version_path(f"{root}/{p}", old))
+        self._keep = keep_seconds
+        self._clock = clock
+        self._ours: dict[str, set[int]] = {}
+        # Versions not removed yet, oldest first: number, folders, when it was replaced.
+        self._kept: dict[str, list[tuple[int, list[str], float]]] = {}
+
+    def wrote(self, root: str, version: int, panels: Iterable[str] = ("",), unused: Iterable[tuple[str, int]] = ()) -> None:
+        """Note a version and remove what has expired under ``root``.
+
+        ``panels`` are the sub-folders of ``root`` in which this version has a
+        folder to itself. ``unused`` are the folders of parts that it replaced,
+        each with the version that wrote it; the version before still needs them.
+        """
+        ours, kept = self._ours.setdefault(root, set()), self._kept.setdefault(root, [])
+        if version in ours:
+            return
+        now = self._clock()
+        if kept:
+            last, folders, _ = kept[-1]
+            kept[-1] = (last, folders + [path for path, held_by in unused if held_by in ours], now)
+        ours.add(version)
+        kept.append((version, [version_path(f"{root}/{p}" if p else root, version) for p in panels], now))
+        while len(kept) > 2 and now - kept[0][2] >= self._keep:
+            old, folders, _ = kept.pop(0)
+            for path in [record_path(root, old), *folders]:
+                self._delete(path)
 
     def _delete(self, path: str) -> None:
         jvm = self._spark.sparkContext._jvm

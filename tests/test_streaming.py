@@ -13,8 +13,9 @@ from hypothesis import strategies as st
 from kassa.operators import drops, events
 from kassa.schemas import EVENT, EVENT_DROP
 from kassa.sources.event_log import read_event_log
-from kassa.streaming import ingest, live, metrics, watermark
-from kassa.streaming.publish import latest_version, read_latest, write_version
+from kassa.streaming import daily, ingest, live, metrics, watermark
+from kassa.streaming.publish import VersionPruner, latest_version, read_latest, write_version
+from tests.oracle import assert_same, data_dir
 
 
 def _write_lines(folder, name, lines, mtime):
@@ -185,18 +186,72 @@ def test_files_per_trigger_cap(spark, scratch, cap):
     assert q.lastProgress["batchId"] == (3 + cap - 1) // cap - 1
 
 
-def test_old_versions_are_pruned(spark, scratch):
-    rows = [(i, "Lamp", float(i), "Oslo", f"2026-02-01 00:00:{i:02d}") for i in range(6)]
+def test_replaced_versions_go_by_age(spark, scratch):
+    out, now = os.path.join(scratch, "out"), [0.0]
+    pruner = VersionPruner(spark, keep_seconds=10, clock=lambda: now[0])
+    write_version(spark.range(1), out, 0)  # left by an earlier run
+    kept = []
+    for version, seconds in enumerate([0, 5, 9, 16, 100], 1):
+        now[0] = seconds
+        write_version(spark.range(version), out, version)
+        pruner.wrote(out, version)
+        folders = sorted(d for d in os.listdir(out) if d.startswith("v="))
+        assert folders == sorted(d.replace("version", "v") for d in os.listdir(os.path.join(out, "_versions")))
+        kept.append([int(d[2:]) for d in folders])
+    # Version 1 was replaced at 5 s. The newest two stay, however old.
+    assert kept == [[0, 1], [0, 1, 2], [0, 1, 2, 3], [0, 2, 3, 4], [0, 4, 5]]
+
+
+def _files(folder):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(folder) for f in names if f.startswith("part-")}
+
+
+@pytest.mark.parametrize("keep_seconds", [0, 600])
+def test_a_batch_rewrites_only_its_days(spark, scratch, keep_seconds):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    batches = [
+        [(1, "a", 1.0, "Oslo", "2026-02-01 00:00:01"), (1, "a", 2.0, "Oslo", "2026-02-02 00:00:01"), (1, "a", 4.0, None, "junk")],
+        [(1, "a", 8.0, "Bergen", "2026-02-02 10:00:00")],
+        [(2, "a", 16.0, "Oslo", "2026-02-03 00:00:00"), (1, "a", 32.0, "Oslo", None)],
+        [(2, "a", None, "Oslo", "2026-02-02 00:00:01")],
+    ]
+    first = None
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, EVENT).coalesce(1).write.parquet(os.path.join(src, f"b{i}"))
+        stream = spark.readStream.schema(EVENT).parquet(os.path.join(src, "*"))
+        daily.run_daily_report(stream, out, ckpt, trigger=None, keep_seconds=keep_seconds).awaitTermination()
+        untouched = {f: at for f, at in _files(out).items() if "event_date=2026-02-01" in f}
+        first = first or untouched
+        assert untouched == first and len(first) == 1
+        if i == 1:
+            slow_reader = daily.read_daily_report(spark, out)
+    found = {str(r.event_date): tuple(r)[1:] for r in daily.read_daily_report(spark, out).collect()}
+    assert found == {
+        "2026-02-01": (1, 1.0, 1.0, 1),
+        "2026-02-02": (3, 10.0, 5.0, 2),
+        "2026-02-03": (1, 16.0, 16.0, 1),
+        "None": (2, 36.0, 18.0, 1),
+    }
+    # Each run above is a process of its own to the pruner, so nothing was removed.
+    assert sum(r.total_transactions for r in slow_reader.collect()) == 4
+
+
+def test_replaced_days_are_removed_with_their_version(spark, scratch):
+    rows = [(1, "a", 1.0, "Oslo", f"2026-02-0{1 + (i > 0)} 00:00:{i:02d}") for i in range(6)]
     stream = _stage(spark, rows, os.path.join(scratch, "in"), 6)
     out = os.path.join(scratch, "out")
-    q = metrics.running_kpis(stream, out, os.path.join(scratch, "ckpt"), trigger=None)
-    q.awaitTermination()
-    assert q.lastProgress["batchId"] == 5
-    kept = sorted(d for d in os.listdir(out) if d.startswith("v="))
-    records = sorted(os.listdir(os.path.join(out, "_versions")))
-    assert kept == ["v=3", "v=4", "v=5"]
-    assert [r for r in records if r.startswith("version=")] == ["version=3", "version=4", "version=5"]
-    assert metrics.read_kpis(spark, out).first().total_revenue == 15.0
+    daily.run_daily_report(stream, out, os.path.join(scratch, "ckpt"), trigger=None, keep_seconds=0).awaitTermination()
+    # The first day was written once and is still in use, the second one five times.
+    held = sorted(f[len(out) + 1 :].rsplit("/", 1)[0] for f in _files(out) if "_versions" not in f)
+    assert len(held) == 3 and len({h.split("/")[1] for h in held}) == 2
+    assert sum(r.total_transactions for r in daily.read_daily_report(spark, out).collect()) == 6
+
+
+def test_daily_report_over_the_log(spark, scratch):
+    log = os.path.join(data_dir("odd"), "event_log.parquet")
+    stream = spark.readStream.schema(EVENT).option("pathGlobFilter", "event_log.parquet").parquet(os.path.dirname(log))
+    daily.run_daily_report(stream, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"), trigger=None).awaitTermination()
+    assert_same(daily.read_daily_report(spark, os.path.join(scratch, "out")), daily.DAILY_REPORT_SQL, data_dir("odd"))
 
 
 def test_metrics_resume_from_checkpoint(spark, scratch):
