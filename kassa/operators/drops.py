@@ -72,6 +72,32 @@ def parse_event_lines(drops: DataFrame) -> DataFrame:
     return parse_lines(drops, "body", ("file_name", "line_no"))
 
 
+# Why a landed line is no usable event, in the order in which it is checked.
+UNUSABLE = ("unreadable", "no_user", "no_price", "no_time")
+
+
+def judged_lines(drops: DataFrame) -> DataFrame:
+    """Every non-blank landed line: where it came from, its event with the time
+    parsed, and the ``reason`` why it can't be used, null for a usable event."""
+    parsed = drops.where(~is_blank(F.col("body"))).select("file_name", "line_no", "body", parse_event(F.col("body")).alias("e"))
+    timed = parsed.select(*parsed.columns, to_event_time(F.col("e.timestamp")).alias("time"))
+    broken = [F.col("e").isNull(), F.col("e.user_id").isNull(), F.col("e.price").isNull(), F.col("time").isNull()]
+    reason = F.coalesce(*(F.when(rule, F.lit(name)) for rule, name in zip(broken, UNUSABLE)))
+    return timed.select("file_name", "line_no", "body", "e.user_id", "e.product", "e.price", "e.city", F.col("time").alias("timestamp"), reason.alias("reason"))
+
+
+def usable_events(judged: DataFrame) -> DataFrame:
+    """The distinct usable events and how many ``copies`` of each arrived, in
+    whichever files. Producers send an event again when in doubt, so events
+    equal in all five values are one."""
+    return judged.where("reason is null").groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def unusable_lines(judged: DataFrame) -> DataFrame:
+    """The lines that give no usable event, each with the reason."""
+    return judged.where("reason is not null").select("file_name", "line_no", "body", "reason")
+
+
 def ingest_file_report(drops: DataFrame) -> DataFrame:
     """Per landed file: landing time, lines, blank lines, events, unreadable
     lines, earliest and latest valid event time, and the landing lag of the
@@ -88,7 +114,7 @@ def ingest_file_report(drops: DataFrame) -> DataFrame:
             "file_name",
             "dropped_at",
             "blank",
-            (~F.col("blank") & ~is_json_object(F.col("body"))).alias("unreadable"),
+            (~F.col("blank") & F.col("e").isNull()).alias("unreadable"),
             F.when(~F.col("blank"), to_event_time(F.col("e.timestamp"))).alias("event_time"),
         )
         .groupBy("file_name")
@@ -155,3 +181,8 @@ SELECT file_name, max(dropped_at) AS dropped_at, count(*) AS lines,
        min(event_time) AS first_event_time, max(event_time) AS last_event_time,
        CAST(trunc(epoch_us(max(dropped_at) - min(event_time)) / 1000000) AS BIGINT) AS max_lag_seconds
 FROM timed GROUP BY file_name"""
+
+EVENT_CLEAN_SQL = f"""
+WITH timed AS (SELECT * REPLACE ({EVENT_TIME_SQL} AS timestamp) FROM ({EVENT_LINES_SQL}))
+SELECT user_id, product, price, city, timestamp, count(*) AS copies FROM timed
+WHERE user_id IS NOT NULL AND price IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL"""

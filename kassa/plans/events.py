@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kassa.operators import drops, events
+from kassa.operators import backlog, drops, events
 from kassa.plans.inputs import event_drops, event_log
 
 TREND_START = dt.datetime(2026, 2, 1)
@@ -74,3 +74,8 @@ def event_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: lines, events, unreadable lines and event-time span."""
     return drops.ingest_file_report(event_drops(spark, data_dir))
+
+
+def ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trigger of a one-file intake: files read, lag and files waiting."""
+    return backlog.ingest_backlog(event_drops(spark, data_dir))

@@ -34,14 +34,22 @@ def read_days(spark: SparkSession, root: str, parts: Mapping[str, int], schema:
 
 
 def fold_days(
-    changes: DataFrame, root: str, version: int, before: Mapping[str, int], schema: str, merge: Callable[[DataFrame], DataFrame]
+    changes: DataFrame,
+    root: str,
+    version: int,
+    before: Mapping[str, int],
+    schema: str,
+    merge: Callable[[DataFrame], DataFrame],
+    keep: bool = True,
 ) -> dict[str, int]:
     """Write the days of ``changes`` anew, as parts of ``version``: ``merge``
     gets their stored rows together with the new ones. Returns all parts of
-    the version; ``before`` holds those of the version before it.
+    the version; ``before`` holds those of the version before it. ``keep``
+    holds the changes between finding their days and merging them; without it
+    they are computed twice.
     """
     spark = changes.sparkSession
-    changes = changes.persist()
+    changes = changes.persist() if keep else changes
     try:
         days = changes.select(F.coalesce(F.col(DAY).cast("string"), F.lit(NO_DAY)).alias("day")).distinct()
         touched = [row["day"] for row in days.collect()]  # the days of one batch
@@ -49,7 +57,8 @@ def fold_days(
         merged = merge(stored.unionByName(changes)).hint("rebalance", DAY)
         merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(DAY).parquet(version_path(root, version))
     finally:
-        changes.unpersist()
+        if keep:
+            changes.unpersist()
     return {**before, **dict.fromkeys(touched, version)}
 
 

@@ -15,23 +15,28 @@ rename); the source tracks files by path.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kassa.operators.drops import parse_lines
 from kassa.session import make_folder
 
 DEFAULT_TRIGGER = "5 seconds"
+INTAKE = "intake"
 
 
 def read_event_stream(spark: SparkSession, landing_dir: str, max_files: int = 1) -> DataFrame:
     """Streaming events from the JSON-lines files landing in ``landing_dir``.
 
     The folder is created if it does not exist, so the ingest can start before
-    the first file lands.
+    the first file lands. Each micro-batch reports when the first and the last
+    of its files landed (``INTAKE`` in the progress of the query).
     """
     make_folder(spark, landing_dir)
     lines = spark.readStream.option("maxFilesPerTrigger", max_files).text(landing_dir)
-    return parse_lines(lines, "value")
+    landed = F.unix_micros("landed")
+    lines = lines.select("value", F.col("_metadata.file_modification_time").alias("landed"))
+    return parse_lines(lines.observe(INTAKE, F.min(landed).alias("first_landed"), F.max(landed).alias("last_landed")), "value")
 
 
 def start_sink(

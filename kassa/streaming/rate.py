@@ -1,4 +1,4 @@
-"""Throughput of the event ingest per micro-batch, against the producers.
+"""Throughput and lag of the event ingest per micro-batch, against the producers.
 
 The ingest caps the files it takes per micro-batch and fires on a fixed
 interval, so its intake is bounded by ``max_files`` files per trigger; when
@@ -10,17 +10,29 @@ the landed lines themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
 from kassa.functions.eventtime import epoch_micros
+from kassa.streaming.ingest import INTAKE
 
 PROGRESS_SCHEMA = (
-    "batch_id long, batch_started string, input_rows long, duration_ms long, processed_rows_per_second double"
+    "batch_id long, batch_started string, input_rows long, duration_ms long, processed_rows_per_second double,"
+    " lag_seconds double"
 )
 
 
+def lag_seconds(started: str, intake: Row | None) -> float | None:
+    """How long the first file of a micro-batch had been waiting when the batch
+    started; None for a batch without files."""
+    if intake is None or intake["first_landed"] is None:
+        return None
+    return datetime.fromisoformat(started).timestamp() - intake["first_landed"] / 1e6
+
+
 class ProgressRecorder(StreamingQueryListener):
     """Keeps the progress report of every micro-batch of one query."""
 
@@ -42,6 +54,7 @@ class ProgressRecorder(StreamingQueryListener):
                 int(p.numInputRows),
                 int((p.durationMs or {}).get("triggerExecution", 0)),
                 float(p.processedRowsPerSecond or 0.0),
+                lag_seconds(str(p.timestamp), p.observedMetrics.get(INTAKE)),
             )
         )
 
@@ -68,7 +81,7 @@ def producer_rates(drops: DataFrame) -> DataFrame:
 def rate_report(
     spark: SparkSession, progress: list[tuple], drops: DataFrame, max_files: int, trigger_seconds: float
 ) -> DataFrame:
-    """Per micro-batch: rows taken in, time spent and rows per second, beside
+    """Per micro-batch: rows taken in, time spent, rows per second and lag, beside
     the producers' landing rate and the most the capped intake can take per
     second at the trigger interval."""
     rates = producer_rates(drops)
@@ -81,6 +94,7 @@ def rate_report(
         "input_rows",
         "duration_ms",
         "processed_rows_per_second",
+        "lag_seconds",
         producer.alias("producer_events_per_second"),
         (per_file * F.lit(max_files / trigger_seconds)).alias("capped_events_per_second"),
     ).orderBy("batch_id")
