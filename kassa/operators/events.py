@@ -126,15 +126,23 @@ def fill_trend(
 ) -> DataFrame:
     """Dense trend from sparse ``(bucket_start, revenue)`` rows.
 
-    Without bounds the grid runs from the first to the last bucket present;
-    with bounds it covers ``[start, end)`` and buckets outside are dropped.
+    The grid covers ``[start, end)`` and buckets outside are dropped. Where a
+    bound is missing, it starts or ends with the first or last bucket present.
     Rows are ``(bucket_start, revenue)`` in bucket order, empty buckets 0.0.
     The width must divide a day, so that buckets never straddle midnight.
     """
     if 86_400 % every_seconds:
         raise ValueError("the bucket width must divide a day")
-    if start is None or end is None:
-        # The bounds are taken from the sparse sums themselves, revenue
+    epoch = _dt.datetime(1970, 1, 1)
+    lo = hi = None
+    if start is not None:
+        lo = epoch + _dt.timedelta(seconds=int((start - epoch).total_seconds()) // every_seconds * every_seconds)
+        sparse = sparse.where(F.col("bucket_start") >= _ntz(lo))
+    if end is not None:
+        hi = epoch + _dt.timedelta(seconds=(-(-int((end - epoch).total_seconds()) // every_seconds) - 1) * every_seconds)
+        sparse = sparse.where(F.col("bucket_start") <= _ntz(hi))
+    if lo is None or hi is None:
+        # Open bounds are taken from the sparse sums themselves, revenue
         # included, so the optimizer can neither answer min and max straight
         # from the scan nor prune the prices: both uses of the sparse sums
         # are then the same plan, and its shuffle is computed once and
@@ -143,14 +151,8 @@ def fill_trend(
             F.min("bucket_start").alias("lo"), F.max("bucket_start").alias("hi"), F.sum("revenue").alias("revenue")
         ).where(F.col("revenue").isNotNull())
     else:
-        epoch = _dt.datetime(1970, 1, 1)
-        lo = epoch + _dt.timedelta(seconds=int((start - epoch).total_seconds()) // every_seconds * every_seconds)
-        hi_index = -(-int((end - epoch).total_seconds()) // every_seconds) - 1
-        hi = epoch + _dt.timedelta(seconds=hi_index * every_seconds)
-        sparse = sparse.where(F.col("bucket_start").between(_ntz(lo), _ntz(hi)))
-        bounds = sparse.sparkSession.range(1).select(_ntz(lo).alias("lo"), _ntz(hi).alias("hi")).where(
-            F.col("lo") <= F.col("hi")
-        )
+        bounds = sparse.sparkSession.range(1)
+    bounds = bounds.select(_ntz(lo).alias("lo") if lo else "lo", _ntz(hi).alias("hi") if hi else "hi").where("lo <= hi")
     grid = bucket_grid(bounds, every_seconds)
     return (
         grid.join(sparse, "bucket_start", "left")
@@ -169,14 +171,15 @@ def revenue_trend(
     """Revenue per ``every_seconds`` bucket, dense, in bucket order.
 
     Buckets are ``[s, s + every)`` with ``s`` a whole multiple of the width
-    on the event clock.  Without bounds every bucket from the earliest to
-    the latest event appears; with ``start``/``end`` exactly the buckets of
-    ``[start, end)`` appear and events outside are ignored, so a stray
-    clock-skewed event cannot stretch the grid.
+    on the event clock.  Exactly the buckets of ``[start, end)`` appear and
+    events outside are ignored, so a stray clock-skewed event cannot stretch
+    the grid.  Without a bound, the earliest or latest event gives it.
     """
-    if start is not None and end is not None:
-        ts = to_event_time(F.col("timestamp"))
-        events = events.where((ts >= _ntz(start)) & (ts < _ntz(end)))
+    ts = to_event_time(F.col("timestamp"))
+    if start is not None:
+        events = events.where(ts >= _ntz(start))
+    if end is not None:
+        events = events.where(ts < _ntz(end))
     return fill_trend(bucket_sums(events, every_seconds), every_seconds, start, end)
 
 

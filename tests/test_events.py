@@ -147,3 +147,12 @@ def test_only_whole_json_objects_are_events(spark):
     assert lines.where(drops.is_json_object(F.col("body"))).count() == 0
     kinds = spark.createDataFrame([('{"product": 5, "city": {"a": 1}, "timestamp": "t", "price": "2", "user_id": 7} ',)], "body string")
     assert tuple(drops.parse_lines(kinds).first()) == (7, None, None, None, "t")
+
+
+@pytest.mark.parametrize("start, end, want", [(50, None, [5, 6]), (None, 35, [0, 1, 2, 3]), (20, 45, [2, 3, 4]), (70, None, []), (None, 0, [])])
+def test_trend_with_one_or_two_bounds(spark, start, end, want):
+    rows = [(1, "a", 1.0, "x", "2026-02-01 00:00:00"), (1, "a", 2.0, "x", "2026-02-01 00:01:00")]
+    start, end = (None if s is None else dt.datetime(2026, 2, 1) + dt.timedelta(seconds=s) for s in (start, end))
+    found = events.revenue_trend(spark.createDataFrame(rows, EVENT), start=start, end=end).collect()
+    assert [(r.bucket_start - dt.datetime(2026, 2, 1)).seconds // 10 for r in found] == want
+    assert [r.revenue for r in found] == [{0: 1.0, 6: 2.0}.get(n, 0.0) for n in want]
