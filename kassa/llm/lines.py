@@ -24,6 +24,7 @@ SHORT_SITES = 10
 # Scripts without spaces between words; two of their characters count as a word.
 _UNSPACED = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 _WORD = rf"(?:[{_UNSPACED}]{{1,2}}+|[^\s{_UNSPACED}]++)"
+_SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 _LINE = ["line_1", "line_2"]  # two hashes together name a line
 
 
@@ -32,7 +33,7 @@ def _lines(docs: DataFrame, site: str, min_words: int) -> DataFrame:
     has fewer than ``min_words`` words."""
     text = F.col("text").cast("string")
     at = docs.select(F.col("doc_id").alias("doc"), F.xxhash64(F.col(site)).alias("site"), F.posexplode(F.split(text, "\n")).alias("pos", "line"))
-    at = at.withColumn("line", F.trim("line")).where(F.col("line").rlike(r"\S"))
+    at = at.withColumn("line", F.trim("line", F.lit(_SPACES))).where(F.col("line") != "")
     short = ~F.col("line").rlike(rf"^(?:\s*+{_WORD}){{{min_words}}}")
     return at.select("doc", "pos", "site", short.alias("short"), F.xxhash64("line").alias("line_1"), F.hash("line").alias("line_2"))
 
@@ -47,7 +48,9 @@ def boilerplate(lines: DataFrame, min_sites: int = MIN_SITES, short_sites: int =
     spread = sketches.select(*_LINE, "home", needed.alias("needed"), F.hll_sketch_estimate("sites").alias("sites"))
     spread = stored(spread.where(F.col("sites") >= F.col("needed") - margin), "line-spread")
     unsure = spread.where(F.col("sites") <= F.col("needed") + margin)
-    counted = lines.join(unsure.select(*_LINE), _LINE, "left_semi").select(*_LINE, "site").distinct().groupBy(*_LINE).count()
+    # Distinct first: a line can stand on millions of pages of a few sites.
+    pairs = lines.select(*_LINE, "site").distinct()
+    counted = pairs.join(unsure.select(*_LINE), _LINE, "left_semi").groupBy(*_LINE).count()
     exact = unsure.join(counted, _LINE).where(F.col("count") >= F.col("needed"))
     sure = spread.where(F.col("sites") > F.col("needed") + margin)
     return sure.select(*_LINE, "home").union(exact.select(*_LINE, "home"))
@@ -56,7 +59,7 @@ def boilerplate(lines: DataFrame, min_sites: int = MIN_SITES, short_sites: int =
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, min_words: int = MIN_WORDS, short_sites: int = SHORT_SITES, removed: str | None = None, length: str | None = None) -> DataFrame:
     """``docs`` with boilerplate lines cut out of ``text``.
 
-    A line (compared without outer spaces) is boilerplate if it stands on at
+    A line (compared without outer white space) is boilerplate if it stands on at
     least ``min_sites`` distinct sites; a missing site counts as one site.
     Lines of fewer than ``min_words`` words need at least ``short_sites``, and
     never fewer than the others. The document with the smallest id that has a

@@ -129,7 +129,7 @@ def keep_one(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS)
     with the smallest id. Documents without an id are all kept."""
     found = near_duplicates(docs, shingle, max_bits)
     dropped = found.where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

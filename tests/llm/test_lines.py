@@ -14,6 +14,12 @@ def test_lines_of_many_sites_stay_once(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in rows.values())
 
 
+def test_outer_white_space_makes_no_difference(spark):
+    texts = [f"{before}{NOTICE}{after}" for before, after in (("", ""), ("\t", ""), ("", "\r"), ("\u00a0 ", "\u3000"))]
+    found = lines.remove_boilerplate(docs(spark, texts, ["a", "b", "c", "d"]))
+    assert [r["text"] for r in found.orderBy("doc_id").collect()] == [texts[0], "", "", ""]
+
+
 def test_short_lines_need_more_sites(spark):
     notice, everywhere = "版权所有未经许可不得转载", "All rights reserved."
     texts = [f"{notice}\n{everywhere}\nYes." if i < 3 else f"{everywhere}\nYes." if i < 9 else everywhere for i in range(12)]

@@ -69,6 +69,8 @@ def test_documents(spark):
     kept = simhash.keep_one(odd(spark))
     assert kept.columns == odd(spark).columns
     assert sorted(r["doc_id"] for r in kept.select("doc_id").collect()) == [1, 5, 7, 8, 9, 10]
+    dotted = odd(spark).withColumnRenamed("rank", "a.b")
+    assert simhash.keep_one(dotted).columns == dotted.columns
     unnamed = docs(spark, ["a b c d", "a b c d"]).withColumn("doc_id", F.lit(None).cast("long"))
     assert simhash.keep_one(unnamed).count() == 2
     assert simhash.near_duplicates(docs(spark, [])).count() == 0
