@@ -7,11 +7,28 @@ from kassa.llm import mixing
 from tests.llm.rows import docs, odd
 
 
-def test_targets():
-    assert mixing.targets([60, 60, 60], [1, 2, 3]).tolist() == [30, 60, 90]
-    # The third may have 3 times its size only; the others share the rest.
-    assert mixing.targets([100, 100, 10], [1, 2, 3]).tolist() == pytest.approx([60, 120, 30])
-    assert mixing.targets([0, 0], [1, 2]).tolist() == [0, 0]
+def plain_targets(sizes, most=3):
+    """Share by weight; fix whoever gets too much, and share again."""
+    weights = [1 + i % 3 for i in range(len(sizes))]
+    full = {}
+    while True:
+        rest = [i for i in range(len(sizes)) if i not in full]
+        left = sum(sizes) - sum(full.values())
+        shares = {i: left * weights[i] / sum(weights[j] for j in rest) for i in rest}
+        over = {i: most * sizes[i] for i in rest if shares[i] > most * sizes[i] + 1e-9}
+        if not over:
+            return [(full | shares)[i] for i in range(len(sizes))]
+        full |= over
+
+
+def test_targets(spark):
+    rng = np.random.default_rng(4)
+    cases = [[60, 60, 60], [100, 100, 10], [0, 0], [5], [0, 9, 0, 4, 1], *(rng.integers(0, 1000, 30).tolist() for _ in range(2))]
+    for sizes in cases:
+        names = [f"s{i:03}" for i in range(len(sizes) - 1)] + [None]
+        rows = spark.createDataFrame(list(zip(names, sizes)), "source string, source_size long").repartition(4)
+        found = {r["source"]: r["target"] for r in mixing.targets(rows).collect()}
+        assert [found[n] for n in names] == pytest.approx(plain_targets(sizes))
 
 
 def test_fill_comes_as_near_as_possible():
@@ -26,7 +43,7 @@ def test_fill_comes_as_near_as_possible():
         taken = mixing.fill(lengths, counts, budget)
         assert (taken >= 0).all() and (taken <= counts).all()
         got = int((taken * lengths).sum())
-        assert got <= budget and budget - got <= max(lengths)
+        assert got == max(s for s in sums if s <= budget)
     many = mixing.fill(np.arange(1, 500), np.full(499, 1000), 12_345_678)
     assert int((many * np.arange(1, 500)).sum()) == 12_345_678
 
@@ -37,6 +54,7 @@ def test_fill_with_few_very_long_texts():
 
     assert words([80_000, 81_000, 82_000], 90_000) == 82_000
     assert words([100_000, 100_001, 100_002, 150_000], 300_003) == 300_003
+    assert words([4_431_301, 4_099_006, 3_785_173, 1_825_943], 9_953_120) == 9_710_122
     assert words([8_000_000, 9_000_000, 30_000_000], 10_000_000) == 9_000_000
 
 
@@ -72,3 +90,15 @@ def test_odd_documents(spark):
     assert mixing.mixed_documents(odd(spark)).columns == odd(spark).columns
     assert mixing.mix(docs(spark, [])).count() == 0
     assert {r["times"] for r in mixing.mix(docs(spark, [None, ""])).collect()} == {0}
+
+
+def test_repeated_rows(spark):
+    rows = [(1, "a b c", "x"), (1, "a b c", "x"), (2, "d e f", "x"), (None, "g", "y"), (None, "g", "y"), (2, "other", "y")]
+    given = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    times = collections.Counter()
+    for r in mixing.mix(given).collect():
+        times[r["doc_id"], r["source"], r["size"]] += r["times"]
+    mixed = collections.Counter((r["doc_id"], r["source"], len(r["text"].split())) for r in mixing.mixed_documents(given).collect())
+    assert mixed == +times and sum(mixed.values()) > 0
+    words = {s: sum(n * size for (_, source, size), n in mixed.items() if source == s) for s in "xy"}
+    assert words == {"x": 3, "y": 8}  # of targets 4 and 8
