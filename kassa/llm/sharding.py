@@ -16,10 +16,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm.tables import documents, in_order, running, stored
+from kassa.llm.tables import documents, free_name, in_order, running, stored
 from kassa.session import run_folder
 
 BITS = 5  # a property is cut into 2**BITS cells
+TASK_BYTES = 16 << 20
+_RANK = "rank of the document"
 
 
 def hilbert_index(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -61,51 +63,70 @@ def _cells(values: DataFrame, name: str, bits: int) -> DataFrame:
     return running(counts, "place", "rows").select(name, F.floor(middle * 2**bits).cast("int").alias(f"{name}_cell"))
 
 
-def curve_positions(docs: DataFrame, properties: Sequence[str], bits: int = BITS) -> DataFrame:
+def curve_positions(docs: DataFrame, properties: Sequence[str], curve: str = "curve", bits: int = BITS) -> DataFrame:
     """``docs`` with ``curve``, each row's position on the Hilbert curve over
     ``properties``."""
-    out = docs
-    for name in properties:
-        cells = _cells(docs.select(name), name, bits).withColumnRenamed(name, "value")
-        out = out.join(cells, F.col(name).eqNullSafe(F.col("value")), "left").drop("value")
+    out, cells = docs, []
+    for number, name in enumerate(properties):
+        value, cell = free_name(docs, f"value_{number}"), free_name(docs, f"cell_{number}")
+        known = _cells(docs.select(F.col(f"`{name}`").alias("value")), "value", bits).toDF(value, cell)
+        out = out.join(known, F.col(f"`{name}`").eqNullSafe(F.col(value)), "left").drop(value)
+        cells.append(cell)
 
     @F.pandas_udf("long")
     def position(cells: pd.DataFrame) -> pd.Series:
         return pd.Series(hilbert_index(cells.to_numpy(), bits))
 
-    cells = [f"{name}_cell" for name in properties]
-    return out.withColumn("curve", position(F.struct(*cells))).drop(*cells)
+    return out.withColumn(curve, position(F.struct(*cells))).drop(*cells)
 
 
-def write_shards(docs: DataFrame, path: str, shards: int = 8, properties: Sequence[str] = ("source", "lang", "size_class"), bits: int = BITS) -> DataFrame:
+def write_shards(docs: DataFrame, path: str, shards: int = 8, properties: Sequence[str] = ("source", "lang", "size_class"), bits: int = BITS, task_bytes: int = TASK_BYTES) -> DataFrame:
     """Write ``docs`` as ``shards`` folders of sorted Parquet files under a new
-    ``path`` and return ``doc_id``, ``shard`` and ``slot`` with the other columns,
-    read back from there.
+    ``path`` and return them read back from there, with ``shard`` and ``slot``.
 
     Row counts of shards differ by one at most; ``slot`` numbers a shard's
     rows from 0 without gaps. ``size_class`` stands for the text's length in
-    powers of two. Columns of the input that are named like the added ones
-    (``shard``, ``slot``, ``size_class``, ``curve``) are left out.
+    powers of two. Columns of the input that have one of these three names are
+    left out, all others stay. Repeated rows may end up in different shards.
+
+    A task writes about ``task_bytes`` of text, more where texts are long.
     """
-    docs = docs.select(*(f"`{c}`" for c in docs.columns if c.lower() not in ("shard", "slot", "size_class", "curve", "place", "rank")))
-    docs = docs.withColumn("size_class", F.floor(F.log2(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).cast("int"))
-    keys = ["curve", "doc_id"]
-    order = stored(in_order(curve_positions(docs.select("doc_id", *properties), properties, bits), keys, "place"), "curve-order")
-    rows = order.count()
+    docs = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("shard", "slot", "size_class")))
+    written = docs.columns
+    curve, place, copy = (free_name(docs, c) for c in ("curve", "place", "copy"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    docs = docs.withColumn("size_class", F.floor(F.log2(size + 1)).cast("int"))
+    keys = [curve, "doc_id"]
+
+    def ordered(docs: DataFrame) -> DataFrame:
+        narrow = docs.select("doc_id", *({copy} & set(docs.columns)), *(F.col(f"`{p}`") for p in properties), size.alias("bytes"))
+        return stored(in_order(curve_positions(narrow, properties, curve, bits), keys, place), "curve-order")
+
+    order = ordered(docs)
+    if not order.groupBy(*keys).count().where("count > 1").isEmpty():
+        # Repeated ids: number the rows, so that a cut can fall between them.
+        docs = stored(docs.withColumn(copy, F.monotonically_increasing_id()), "numbered-documents")
+        keys.append(copy)
+        order = ordered(docs)
+    rows, total = order.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
     # The first row of every shard but the first: a handful of rows.
     starts = sorted({-(-rows * s // shards) for s in range(1, shards)})
-    cuts = running(order, "place").where(F.col("rank").isin(starts)).orderBy("rank").select("rank", *keys).collect()
+    ranked = running(order, place)
+    cuts = ranked.where(F.col("rank").isin(starts)).orderBy("rank").select("rank", *keys).collect()
     shard = F.lit(0)
     for cut in cuts:
-        after = (F.col("curve") > cut["curve"]) | ((F.col("curve") == cut["curve"]) & (F.col("doc_id") >= F.lit(cut["doc_id"])))
+        # Ids may be missing; they come first.
+        after = F.struct(*(F.col(k) for k in keys)) >= F.struct(*(F.lit(cut[k]).cast("long") for k in keys))
         shard = F.when(after, F.lit(cut["rank"] * shards // rows)).otherwise(shard)
-    placed = curve_positions(docs, properties, bits).withColumn("shard", shard.cast("int"))
-    files = in_order(placed, ["shard", *keys], "place")
+    placed = curve_positions(docs, properties, curve, bits).withColumn("shard", shard.cast("int"))
+    files = in_order(placed, ["shard", *keys], place, max(1, -(-total // task_bytes))).drop("size_class")
     files.write.partitionBy("shard").parquet(path)
 
-    written = running(docs.sparkSession.read.schema(files.schema).parquet(path), "place")
+    found = docs.sparkSession.read.schema(files.schema).parquet(path).withColumnRenamed("rank", _RANK)
+    found = running(found, place)
     first = F.ceil(F.col("shard") * F.lit(rows) / shards)
-    return written.withColumn("slot", (F.col("rank") - first).cast("long")).drop("rank", "curve", "size_class")
+    columns = [F.col(_RANK).alias(c) if c == "rank" else F.col(f"`{c}`") for c in written]
+    return found.select(*columns, "shard", (F.col("rank") - first).cast("long").alias("slot"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

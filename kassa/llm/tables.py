@@ -39,11 +39,13 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def in_order(df: DataFrame, keys: Sequence[str | Column], place: str) -> DataFrame:
+def in_order(df: DataFrame, keys: Sequence[str | Column], place: str, parts: int | None = None) -> DataFrame:
     """Sort ``df`` globally by ``keys`` (which should tell rows apart, so that
     repeated keys can be split) and note each row's partition and position in
-    ``place``. Store the result before reading ``place``."""
-    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ``place``. Store the result before reading ``place``. ``parts`` sets the
+    number of partitions, otherwise left to Spark."""
+    dealt = df.repartitionByRange(parts, *keys) if parts else df.repartitionByRange(*keys)
+    ordered = dealt.sortWithinPartitions(*keys)
     return ordered.withColumn(place, F.monotonically_increasing_id())
 
 

@@ -1,4 +1,5 @@
 import itertools
+import zlib
 
 import numpy as np
 
@@ -40,3 +41,32 @@ def test_few_and_odd_documents(spark, scratch):
     check_places(sharding.write_shards(odd(spark), f"{scratch}/odd", shards=3), 11, 3)
     check_places(sharding.write_shards(docs(spark, ["a", "b"]), f"{scratch}/two", shards=8), 2, 8)
     assert sharding.write_shards(docs(spark, []), f"{scratch}/none").count() == 0
+
+
+def test_repeated_rows_are_dealt_out(spark, scratch):
+    same = docs(spark, ["x"] * 16).selectExpr("1L as doc_id", "text", "lang", "source")
+    check_places(sharding.write_shards(same, f"{scratch}/same", shards=8), 16, 8)
+    unnamed = same.selectExpr("cast(null as long) as doc_id", "text", "lang", "source").union(same)
+    check_places(sharding.write_shards(unnamed, f"{scratch}/unnamed", shards=5), 32, 5)
+
+
+def test_columns_stay(spark, scratch):
+    extra = ("value", "rank", "place", "curve", "copy", "bytes", "a.b", "cell_0")
+    given = docs(spark, ["a", "b", None]).selectExpr("*", *(f"doc_id * 10 as `{c}`" for c in extra))
+    found = sharding.write_shards(given, f"{scratch}/named", shards=2)
+    assert found.columns == [*given.columns, "shard", "slot"]
+    assert all(r[c] == r["doc_id"] * 10 for r in found.collect() for c in extra)
+
+
+def test_long_texts_get_more_tasks(spark, scratch):
+    given = docs(spark, ["x" * 5000] * 40)
+    found = sharding.write_shards(given, f"{scratch}/long", shards=2, task_bytes=20_000)
+    check_places(found, 40, 2)
+    assert len(found.inputFiles()) >= 8
+
+
+def test_size_and_checksum(spark, scratch):
+    texts = [None, "", "ü", "long " * 500]
+    docs(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    found = {r["doc_id"]: (r["size"], r["text_crc32"]) for r in sharding.document_shards(spark, scratch).collect()}
+    assert found == {i: (len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in enumerate(texts, 1)}
