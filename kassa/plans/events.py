@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kassa.operators import backlog, drops, events
+from kassa.operators import backlog, bursts, drops, events
 from kassa.plans.inputs import event_drops, event_log
 
 TREND_START = dt.datetime(2026, 2, 1)
@@ -79,3 +79,8 @@ def ingest_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trigger of a one-file intake: files read, lag and files waiting."""
     return backlog.ingest_backlog(event_drops(spark, data_dir))
+
+
+def buyer_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most purchases that each account makes within a minute."""
+    return bursts.buyer_bursts(event_log(spark, data_dir))

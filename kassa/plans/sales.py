@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kassa.functions.cells import typed_sales
-from kassa.operators import cleaning, sales
+from kassa.operators import changes, cleaning, customers, sales
 from kassa.plans import jobs
 from kassa.plans.inputs import transactions_raw
 from kassa.session import run_folder
@@ -147,3 +147,13 @@ def name_spelling_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     clean lines under their merged names."""
     root = run_folder(spark, "name_spelling_merge")
     return jobs.write_merged_names(spark, transactions_raw(spark, data_dir), root)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers scored by how recently, how often and for how much they buy."""
+    return customers.customer_segments(_clean(spark, data_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each category's monthly revenue change comes from."""
+    return changes.revenue_change_drivers(_clean(spark, data_dir))

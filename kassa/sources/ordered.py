@@ -16,13 +16,19 @@ from kassa.session import run_folder
 _ROW_BITS = 33
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared storage and read it back, so
+    that later steps start from the files."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def numbered(df: DataFrame, *keys: str) -> DataFrame:
     """``df`` sorted by ``keys`` with two more columns: ``part``, the partition,
     and ``row``, the number of the row in the whole table, from 0."""
     place = F.monotonically_increasing_id()
-    path = run_folder(df.sparkSession, "sorted")
-    df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("row", place).write.parquet(path)
-    rows = df.sparkSession.read.parquet(path).withColumn("part", F.shiftright("row", _ROW_BITS))
+    rows = written(df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("row", place), "sorted").withColumn("part", F.shiftright("row", _ROW_BITS))
     sizes = rows.groupBy("part").agg(F.count("*").alias("size"))
     ahead = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
     starts = sizes.select("part", F.coalesce(F.sum("size").over(ahead), F.lit(0)).alias("start"))
