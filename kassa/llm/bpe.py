@@ -61,19 +61,24 @@ class Transducer:
     tokens that may end there, longest first. The first of them that can stand
     behind the token before it is the last token of everything read so far, so
     going back from a position token by token gives the encoding up to there.
+
+    Whatever follows, the next token begins at one of the open places. Going back
+    from all of them soon leads to the same position, and the tokens up to there
+    are final.
     """
 
-    #: Bytes held back before finished tokens are emitted within a long piece.
+    #: Bytes read between two looks for tokens that are final, in a long piece.
     LOOK_AHEAD = 1024
     _NOTHING = -1  # stands before the first token
 
-    def __init__(self, ranks: dict[bytes, int], most_pairs: int = 1_000_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], most_pairs: int = 1_000_000, most_moves: int = 500_000) -> None:
         self.ranks = ranks
-        self.most_pairs = most_pairs
+        self.most_pairs, self.most_moves = most_pairs, most_moves
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.length = {rank: len(token) for token, rank in ranks.items()}
         self.next_node: dict[int, int] = {}  # by node * 256 + byte
         self.token_at = [-1]  # the token that ends at a node
+        self.depth = array("I", [0])  # bytes from the root to a node
         for token, rank in ranks.items():
             node = 0
             for byte in token:
@@ -81,17 +86,23 @@ class Transducer:
                 if edge not in self.next_node:
                     self.next_node[edge] = len(self.token_at)
                     self.token_at.append(-1)
+                    self.depth.append(self.depth[node] + 1)
                 node = self.next_node[edge]
             self.token_at[node] = rank
         self.inner = {edge >> 8 for edge in self.next_node}  # nodes that longer tokens pass
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self.states = _Known(lambda places: _Known(partial(self._move, places)))
-        self.start = self.states[(0,)]
+        self._forget_moves()
         self.pairs = 0
         self.may_follow = _Known(self._followed)  # by token, then by the token before it
 
+    def _forget_moves(self) -> None:
+        self.moves = 0
+        self.states = _Known(lambda places: _Known(partial(self._move, places)))
+        self.start = self.states[(0,)]
+
     def _move(self, places: tuple[int, ...], byte: int) -> tuple[_Known, tuple]:
         """Work out one transition: the next state and the tokens that may end there."""
+        self.moves += 1
         nodes = [node for place in places if (node := self.next_node.get(place << 8 | byte)) is not None]
         tokens = [self.token_at[node] for node in nodes if self.token_at[node] >= 0]
         to = self.states[(*(node for node in nodes if node in self.inner), 0)]
@@ -143,23 +154,41 @@ class Transducer:
 
     def encode(self, piece: bytes) -> list[int]:
         """The token ids of one piece of text."""
+        return [token for part in self.parts(piece) for token in part]
+
+    def parts(self, piece: bytes) -> Iterator[list[int]]:
+        """The token ids of one piece, as far as they are final after every
+        ``LOOK_AHEAD`` bytes, and the others at the end."""
         if self.pairs > self.most_pairs:  # worked out again when needed
             self.pairs = 0
             for known in self.may_follow.values():
                 known.clear()
                 known[self._NOTHING] = True
-        state, out, ends = self.start, [], [self._NOTHING]
+        if self.moves > self.most_moves:
+            self._forget_moves()
+        state, ends = self.start, [self._NOTHING]
         for at in range(0, len(piece), self.LOOK_AHEAD):
+            if at:
+                final = self._final(state, ends)
+                yield self._tokens(ends[: final + 1])
+                del ends[:final]
             for byte in piece[at : at + self.LOOK_AHEAD]:
                 state, tokens = state[byte]
                 for token, back, follows in tokens:
                     if follows[ends[back]]:
                         break
                 ends.append(token)
-            if state is self.start:
-                out += self._tokens(ends)  # no open place lies further back, so these are final
-                del ends[:-1]
-        return out + self._tokens(ends)
+        yield self._tokens(ends)
+
+    def _final(self, state: _Known, ends: list[int]) -> int:
+        """The last position that going back from every open place leads to."""
+        places = state.work.args[0]
+        open_at = {len(ends) - 1 - self.depth[node] for node in places}
+        while len(open_at) > 1:
+            last = max(open_at)
+            open_at.remove(last)
+            open_at.add(last - self.length[ends[last]])
+        return open_at.pop()
 
     def _tokens(self, ends: list[int]) -> list[int]:
         """Go back from the last position to the first, token by token."""

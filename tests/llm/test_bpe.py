@@ -39,13 +39,23 @@ def test_long_pieces_are_emitted_in_parts(encoder, reference):
         assert array("I", encoder.encode(piece)).tolist() == reference.encode_ordinary(piece)
 
 
+@pytest.mark.parametrize("piece", ["ab" * 20_000, "=" * 9_999, " " * 20_000, "thequickbrown" * 900, "aaab" * 10_000, "\u6587\u5b57" * 5_000])
+def test_little_of_a_long_piece_is_held_back(ranks, piece):
+    transducer, piece = bpe.Transducer(ranks), piece.encode()
+    emitted = 0
+    for number, part in enumerate(transducer.parts(piece), 1):
+        emitted += sum(map(transducer.length.__getitem__, part))
+        assert min(number * transducer.LOOK_AHEAD, len(piece)) - emitted <= transducer.LOOK_AHEAD + 4 * max(transducer.length.values())
+    assert emitted == len(piece)
+
+
 def test_decoder_carries_cut_characters(ranks, encoder):
     text = "naïve 🙂🙂 文字 " * 50
     assert "".join(bpe.Decoder(ranks).chunks(encoder.encode(text), tokens=1)) == text
 
 
 def test_forgotten_pairs_are_worked_out_again(ranks, reference):
-    small = bpe.Transducer(ranks, most_pairs=5)
+    small = bpe.Transducer(ranks, most_pairs=5, most_moves=5)
     for word in ("thereof", "hereafter", "another", "thereof"):
         assert small.encode(word.encode()) == reference.encode_ordinary(word)
 
