@@ -100,15 +100,17 @@ def search_segment(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
         yield q, best_ids, best
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, stripes: int = 64) -> DataFrame:
+def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, stripes: int | None = None) -> DataFrame:
     """The ``k`` vectors with the highest inner product for every query, all
     if there are fewer: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
     Both inputs come from ``whole_vectors``. A query is compared with vectors
     of its own length, but not with the vector that has its own id. Ties go to
     the smaller id. Segments are dealt out over ``stripes`` keys, and the
-    packed queries are sent to each.
+    packed queries are sent to each: two per core of the cluster by default, and
+    64 at least.
     """
+    stripes = stripes or max(64, 2 * vectors.sparkSession.sparkContext.defaultParallelism)
     segments = _packed(vectors, SEGMENT).withColumn("stripe", (F.monotonically_increasing_id() % stripes + F.spark_partition_id()) % stripes)
     asked = _packed(queries, QUERIES).select(
         "dims",
