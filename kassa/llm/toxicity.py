@@ -4,25 +4,27 @@ The kernel compares two words by the letter triples they share, in order but
 not necessarily side by side; every skipped letter lowers a triple's weight.
 So an insult is still recognised with letters inserted, left out, or another
 ending. Words with letters set apart (``i d i o t``, ``i.d.i.o.t``) are put
-together first.
-
-Training looks at labelled sentences. A sentence of a toxic document need not
-be toxic itself, so the words that tell toxic sentences from clean ones are
-found first and then widened by the machine's own judgement. The kernel is
-approximated by the Nystroem method: each word is described by its kernel
-values with a set of landmark words. Since the machine is linear in those
-values, it folds into one weight per letter triple, which is all that scoring
-needs.
+together first. Two sentences are compared by the squared kernel, summed over
+their pairs of words: the square keeps many faint likenesses from outweighing one
+clear match.
+
+The machine is trained on labelled sentences; a sentence has the label of its
+document. The kernel is approximated by the Nystroem method: each sentence is
+described by its kernel values with landmarks. These are pieces of words that
+stand in toxic documents more often than in others, so that stems of insults
+are among them, and the commonest words of clean documents. A document's
+score follows from its three worst sentences, from how many more come near
+them, and from its length.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,9 @@ REJECTED = 0.3  # documents from this score on count as toxic
 DECAY = 0.6  # weight of a triple per letter it stretches over
 REACH = 6  # farthest distance between a triple's first and last letter
 LONGEST = 16  # longer words are scored in overlapping stretches of this length
+STRETCH = 40  # longer sentences are scored in stretches of this many words
+POWER = 2  # the kernel of two words is raised to this power
+BIAS = -1.0  # score of a sentence whose words are like no landmark: clean
 _CODES = 64  # letter classes: the start of a word, a to z, and 37 for all others
 
 _LETTERS = 27 + np.arange(0x10000) % 37
@@ -42,14 +47,20 @@ _MARKS = dict.fromkeys(map(ord, "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"))
 _SENTENCE_END = re.compile(r"[.!?]\s+|\n")
 
 
-def words(text: str) -> set[str]:
-    """The distinct words of a text in lower case, without punctuation, cut to
-    stretches of at most ``LONGEST`` letters."""
-    text = _APART.sub(lambda m: m[0].replace(" ", ""), text.lower().translate(_MARKS))
-    found = set(text.split())
-    for word in [w for w in found if len(w) > LONGEST]:
-        found.remove(word)
-        found.update(word[i : i + LONGEST] for i in range(0, len(word) - LONGEST // 2, LONGEST // 2))
+def sentences(text: str) -> list[set[str]]:
+    """The distinct words of every sentence, in lower case and without
+    punctuation. Sentences are cut to ``STRETCH`` words and words to
+    ``LONGEST`` letters; sentences without words are left out."""
+    found = []
+    text = _SENTENCE_END.sub("\n", text.lower()).translate(_MARKS)
+    for sentence in _APART.sub(lambda m: m[0].replace(" ", ""), text).split("\n"):
+        words = sentence.split()
+        for start in range(0, len(words), STRETCH):
+            part = set(words[start : start + STRETCH])
+            for word in [w for w in part if len(w) > LONGEST]:
+                part.remove(word)
+                part.update(word[i : i + LONGEST] for i in range(0, len(word) - LONGEST // 2, LONGEST // 2))
+            found.append(part)
     return found
 
 
@@ -78,15 +89,6 @@ def _by_length(found: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
         yield at, (codes[:, i] * _CODES + codes[:, j]) * _CODES + codes[:, k], weights
 
 
-def apply_weights(found: list[str], weights: np.ndarray, bias: float = 0.0, rows: int = 20_000) -> np.ndarray:
-    """The sum of ``weights`` (one per letter triple) over each word's triples."""
-    out = np.full(len(found), bias, np.float32)
-    for start in range(0, len(found), rows):
-        for at, codes, share in _by_length(found[start : start + rows]):
-            out[start + at] += weights[codes] @ share
-    return out
-
-
 def _describe(word: str) -> np.ndarray:
     """A word's weight for each letter triple."""
     out = np.zeros(_CODES**3, np.float32)
@@ -95,30 +97,27 @@ def _describe(word: str) -> np.ndarray:
     return out
 
 
-def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, steps: int = 60, rows: int = 4096) -> np.ndarray:
+def _svm(x: np.ndarray, y: np.ndarray, steps: int = 60, rows: int = 4096) -> np.ndarray:
     """Linear support vector machine (squared hinge loss) by Newton's method
-    with step halving; the last weight is the bias. Sums run over ``rows`` rows
-    at a time, so ``x`` is never copied as a whole."""
+    with step halving. The bias is fixed at ``BIAS``. Sums run over ``rows``
+    rows at a time, so ``x`` is never copied as a whole."""
     parts = [slice(start, start + rows) for start in range(0, len(x), rows)]
-    ridge = np.eye(x.shape[1] + 1)
-    ridge[-1, -1] = 1e-6
 
     def slack(w: np.ndarray) -> np.ndarray:
-        return 1 - y * (np.concatenate([x[part].astype(float) @ w[:-1] for part in parts]) + w[-1])
+        return 1 - y * (np.concatenate([x[part].astype(float) @ w for part in parts]) + BIAS)
 
     def loss(w: np.ndarray) -> float:
-        return float(w @ ridge @ w + (cost * np.maximum(0, slack(w)) ** 2).sum())
+        return float(w @ w + (np.maximum(0, slack(w)) ** 2).sum())
 
-    w = np.zeros(x.shape[1] + 1)
+    w = np.zeros(x.shape[1])
     now = loss(w)
     for _ in range(steps):
         inside = slack(w) > 0
-        left, right = ridge.copy(), np.zeros(len(w))
+        left, right = np.eye(len(w)), np.zeros(len(w))
         for part in parts:
             xi = x[part][inside[part]].astype(float)
-            xi, ci = np.hstack([xi, np.ones((len(xi), 1))]), cost[part][inside[part]]
-            left += xi.T @ (ci[:, None] * xi)
-            right += xi.T @ (ci * y[part][inside[part]])
+            left += xi.T @ xi
+            right += xi.T @ (y[part][inside[part]] - BIAS)
         step = np.linalg.solve(left, right) - w
         size = 1.0
         while (after := loss(w + size * step)) > now and size > 1e-4:
@@ -129,131 +128,213 @@ def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, steps: int = 60, rows:
     return w
 
 
+class Landmarks:
+    """Strings that words are compared with. For each letter triple it keeps
+    the landmarks that hold it, and the triple's weight in them."""
+
+    def __init__(self, strings: Sequence[str]):
+        self.count = len(strings)
+        owners, codes, weights = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0)]
+        for at, found, share in _by_length(list(strings)):
+            owners.append(np.repeat(at, found.shape[1]))
+            codes.append(found.ravel())
+            weights.append(np.tile(share, len(at)))
+        code = np.concatenate(codes)
+        order = np.argsort(code, kind="stable")
+        self._owner, self._weight = np.concatenate(owners)[order], np.concatenate(weights)[order]
+        self._size = np.bincount(code, minlength=_CODES**3).astype(np.int32)
+        self._start = (np.cumsum(self._size) - self._size).astype(np.int32)
+
+    def alike(self, words: Sequence[str]) -> np.ndarray:
+        """The squared kernel of each word (rows) with each landmark (columns)."""
+        out = np.zeros((len(words), self.count))
+        for at, codes, share in _by_length(list(words)):
+            sizes = self._size[codes]
+            word, triple = np.nonzero(sizes)
+            sizes, first = sizes[word, triple], self._start[codes[word, triple]]
+            entry = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+            cell = np.repeat(word * self.count, sizes) + self._owner[entry]
+            weight = np.repeat(share[triple], sizes) * self._weight[entry]
+            out[at] = np.bincount(cell, weight, len(at) * self.count).reshape(len(at), self.count)
+        return out**POWER
+
+
 @dataclass(frozen=True)
-class Model:
-    """What scoring needs: triple weights and bias of the machine, and the
-    logistic curve from a document's highest word score to its probability."""
+class Machine:
+    """Landmarks with their weights."""
 
+    landmarks: Landmarks
     weights: np.ndarray
-    bias: float
-    slope: float
-    middle: float
-
-    def probability(self, top: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * (np.asarray(top, float) - self.middle), -30, 30)))
-
-
-#: The value of a text without words, below any word's score.
-NO_WORDS = -5.0
-
-
-def fit_words(found: list[str], toxic: np.ndarray, clean: np.ndarray, landmarks: int = 300, negatives: int = 20_000, rounds: int = 3, strictness: float = 10.0) -> tuple[np.ndarray, float]:
-    """Train on words with the number of toxic and clean sentences that hold
-    each. Returns the weights per letter triple and the bias."""
-    base = max(toxic.sum(), 1) / max(toxic.sum() + clean.sum(), 1)
-    share = toxic / np.maximum(toxic + clean, 1)
-    # Evidence that a word prefers toxic sentences (log-likelihood ratio).
-    evidence = toxic * np.log(np.maximum(share, 1e-9) / base) + clean * np.log(np.maximum(1 - share, 1e-9) / (1 - base + 1e-9))
-    telling = (share > max(0.5, 2 * base)) & (evidence > 9)
-    if not telling.any():
-        return np.zeros(_CODES**3, np.float32), 0.0
-    usual = np.argsort(-clean, kind="stable")[:negatives]
-    usual = usual[(clean[usual] > 0) & ~telling[usual]]
-    by_evidence = np.argsort(-evidence, kind="stable")
-    marks = [found[i] for i in (*by_evidence[: min(landmarks // 2, int(telling.sum()))], *usual[: landmarks // 2])]
-    # One landmark's triple weights at a time; all of them together would not be small.
-    alike = np.stack([apply_weights(marks, _describe(mark)) for mark in marks])
-    values, vectors = np.linalg.eigh((alike + alike.T) / 2)
-    kept = values > 1e-4 * values[-1]
-    whiten = vectors[:, kept] / np.sqrt(values[kept])
-    features = np.empty((len(found), len(marks)), np.float32)
-    for i, mark in enumerate(marks):
-        features[:, i] = apply_weights(found, _describe(mark))
-    features = features @ whiten.astype(np.float32)
-    for _ in range(rounds):
-        at = np.concatenate([np.flatnonzero(telling), usual])
-        y = np.where(telling[at], 1.0, -1.0)
-        cost = strictness * np.sqrt(np.maximum(toxic, clean)[at])
-        w = _svm(features[at], y, cost)
-        score = features @ w[:-1] + w[-1]
-        # Words seen only in toxic sentences join the insults if they look
-        # more like them than any clean word; the clean words that come
-        # closest to insults are added to the others.
-        telling = telling | ((clean == 0) & (toxic > 0) & (score > max(1.0, score[clean > 0].max(initial=0.0))))
-        close = np.argsort(-np.where(clean > 0, score, -np.inf), kind="stable")[:negatives]
-        usual = np.unique(np.concatenate([usual, close[clean[close] > 0]]))
-        usual = usual[~telling[usual]]
-    weights = np.zeros(_CODES**3, np.float32)
-    for mark, share in zip(marks, whiten @ w[:-1]):
-        weights += np.float32(share) * _describe(mark)
-    return weights, float(w[-1])
-
-
-def fit_curve(top: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and middle of the logistic curve from score to probability."""
-    if not 0 < toxic.sum() < len(toxic):
-        return 4.0, 1.0 if not toxic.any() else -1.0
-    x = np.stack([np.clip(top, NO_WORDS, 5), np.ones(len(top))], axis=1)
-    w = np.zeros(2)
+
+
+class _Sums:
+    """Adds up what ``landmarks`` and a matrix say about a sentence's words.
+    Words are remembered, up to ``most`` of them."""
+
+    def __init__(self, landmarks: Landmarks, matrix: np.ndarray, most: int):
+        self._landmarks, self._matrix, self._most = landmarks, matrix, most
+        self._place: dict[str, int] = {}
+        self._values = np.zeros((1_000, matrix.shape[1]), np.float32)
+
+    def __call__(self, found: list[set[str]], rows: int = 4_000) -> np.ndarray:
+        """One row per sentence; no sentence may be empty."""
+        if not found:
+            return np.zeros((0, self._matrix.shape[1]), np.float32)
+        if len(self._place) > self._most:
+            self._place = {}
+        new = list({w for sentence in found for w in sentence if w not in self._place})
+        if new:
+            first, end = len(self._place), len(self._place) + len(new)
+            if end > len(self._values):
+                self._values = np.concatenate([self._values[:first], np.zeros((2 * end - first, self._values.shape[1]), np.float32)])
+            for i in range(0, len(new), rows):
+                part = new[i : i + rows]
+                self._values[first + i : first + i + len(part)] = self._landmarks.alike(part) @ self._matrix
+            self._place.update(zip(new, range(first, end)))
+        at = np.fromiter((self._place[w] for sentence in found for w in sentence), int)
+        lengths = np.fromiter(map(len, found), int, len(found))
+        return np.add.reduceat(self._values[at], np.cumsum(lengths) - lengths)
+
+
+def _summary(scores: np.ndarray) -> list[float]:
+    """What a document's score depends on, from the scores of its sentences."""
+    worst = np.sort(np.concatenate([scores, [-1.5] * 3]))[-3:].clip(-3, 3)
+    return [*worst.tolist(), float(np.maximum(0, scores + 1).mean()), float(np.log1p(len(scores))), 1.0]
+
+
+def fit_curve(facts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Logistic regression from documents' summaries to their labels."""
+    w = np.zeros(facts.shape[1])
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve(x.T @ ((p * (1 - p))[:, None] * x) + 0.01 * np.eye(2), x.T @ (toxic - p) - 0.01 * w)
+        p = 1 / (1 + np.exp(-np.clip(facts @ w, -30, 30)))
+        step = np.linalg.solve(facts.T @ ((p * (1 - p))[:, None] * facts) + 0.01 * np.eye(len(w)), facts.T @ (toxic - p) - 0.01 * w)
         w += step
         if abs(step).max() < 1e-6:
             break
-    return float(max(w[0], 1e-3)), float(-w[1] / max(w[0], 1e-3))
+    return w
 
 
-def _top_scores(docs: DataFrame, weights: np.ndarray, bias: float, most_words: int = 400_000) -> DataFrame:
-    """``doc_id`` and ``top``, the highest word score of each text."""
-    shared = docs.sparkSession.sparkContext.broadcast((weights, bias))
+def _summaries(docs: DataFrame, machine: Machine) -> DataFrame:
+    """``doc_id`` and ``facts``, the summary of each text's sentence scores;
+    null where a text has no words."""
+    shared = docs.sparkSession.sparkContext.broadcast(machine)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}
+        machine = shared.value
+        sums = _Sums(machine.landmarks, machine.weights[:, None], 400_000)
         for batch in batches:
-            out = np.full(len(batch), NO_WORDS)
-            for start in range(0, len(batch), 256):
-                found = [words(t.as_py() or "") for t in batch.column(1)[start : start + 256]]
-                if len(known) > most_words:
-                    known.clear()
-                new = list(set().union(*found) - known.keys())
-                known.update(zip(new, apply_weights(new, *shared.value).tolist()))
-                out[start : start + len(found)] = [max(map(known.__getitem__, f), default=NO_WORDS) for f in found]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out)], ["doc_id", "top"])
+            facts: list[list[float] | None] = []
+            for start in range(0, len(batch), 128):
+                found = [sentences(text.as_py() or "") for text in batch.column(1)[start : start + 128]]
+                every = [sentence for document in found for sentence in document]
+                # In parts, so that the words of very long texts fit the memory.
+                scores = [sums(every[i : i + 10_000])[:, 0] + BIAS for i in range(0, max(len(every), 1), 10_000)]
+                ends = np.cumsum([len(document) for document in found])
+                facts += [_summary(part) if len(part) else None for part in np.split(np.concatenate(scores), ends[:-1])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(facts, pa.list_(pa.float64()))], ["doc_id", "facts"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, top double")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, facts array<double>")
 
 
-def _sentence_words(docs: DataFrame) -> DataFrame:
-    """``word`` and ``toxic``, once for every labelled sentence that holds the word."""
+def _word_counts(sample: DataFrame) -> DataFrame:
+    """``word`` with the number of toxic and of clean documents that hold it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, toxic in zip(batch.column(0), batch.column(1)):
-                found = [w for sentence in _SENTENCE_END.split(text.as_py() or "") for w in words(sentence)]
+                found = list({w for sentence in sentences(text.as_py() or "") for w in sentence})
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array([toxic.as_py()] * len(found), pa.int32())], ["word", "toxic"])
 
-    return docs.select(F.col("text").cast("string"), F.col("toxic").cast("int")).mapInArrow(run, "word string, toxic int")
+    held = sample.select(F.col("text").cast("string"), F.col("toxic").cast("int")).mapInArrow(run, "word string, toxic int")
+    return held.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+
+
+_PIECES = """explode(array_distinct(flatten(transform(sequence(4, 8), n ->
+    if(length(word) < n, array(word), transform(sequence(1, length(word) - n + 1), i -> substring(word, i, n)))))))"""
+
+
+def choose_landmarks(counts: DataFrame, base: float, telling: int = 80, usual: int = 80) -> list[str]:
+    """Up to ``telling`` pieces of words that prefer toxic documents, no two of
+    them much alike, and the ``usual`` commonest words of clean documents.
+    ``base`` is the share of toxic documents."""
+    share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    # Log-likelihood ratio of the piece's own share of toxic documents against the usual one.
+    evidence = F.col("toxic") * F.log(share / base) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - base))).otherwise(0.0)
+    pieces = (
+        counts.where("toxic + clean > 0")
+        .select(F.expr(_PIECES).alias("piece"), "toxic", "clean")
+        .groupBy("piece")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .where((F.col("toxic") >= 3) & (share > base))
+        .select("piece", evidence.alias("evidence"))
+        .where("evidence > 6")
+    )
+    chosen: list[str] = []
+    described = np.zeros((0, _CODES**3), np.float32)
+    for row in pieces.orderBy(F.desc("evidence"), "piece").limit(50 * telling).toLocalIterator():
+        piece = _describe(row["piece"])
+        if not (described @ piece > 0.5).any():
+            chosen.append(row["piece"])
+            described = np.vstack([described, piece])
+            if len(chosen) == telling:
+                break
+    common = counts.where("clean > 0").orderBy(F.desc("clean"), "word").limit(usual + telling).collect()
+    return chosen + [r["word"] for r in common if r["word"] not in chosen][:usual]
+
+
+def _labelled_sentences(sample: DataFrame, landmarks: Landmarks, whiten: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Description and label (1 or -1) of the labelled sentences; of more than
+    ``most``, those with the smallest hash of document and position."""
+    shared = sample.sparkSession.sparkContext.broadcast((landmarks, whiten))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = _Sums(*shared.value, 50_000)
+        for batch in batches:
+            for doc_id, text, toxic in zip(*batch.columns):
+                found = sentences(text.as_py() or "")
+                for start in range(0, len(found), 10_000):
+                    x = sums(found[start : start + 10_000]).astype(np.float16)
+                    keys = np.array([zlib.crc32(b"%d %d" % (doc_id.as_py(), start + i)) for i in range(len(x))], np.uint32)
+                    yield pa.RecordBatch.from_pylist([{"x": x.tobytes(), "keys": keys.tobytes(), "toxic": toxic.as_py()}])
+
+    rows = sample.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("toxic").cast("long"))
+    x, y, keys = [np.zeros((0, whiten.shape[1]), np.float16)], [np.zeros(0)], [np.zeros(0, np.uint32)]
+    size = 0
+    for row in rows.mapInArrow(run, "x binary, keys binary, toxic long").toLocalIterator():
+        keys.append(np.frombuffer(row["keys"], np.uint32))
+        x.append(np.frombuffer(row["x"], np.float16).reshape(-1, whiten.shape[1]))
+        y.append(np.full(len(keys[-1]), 1.0 if row["toxic"] else -1.0))
+        size += len(keys[-1])
+        if size > 1.2 * most:
+            x, y, keys = _smallest(x, y, keys, most)
+            size = most
+    x, y, keys = _smallest(x, y, keys, most)
+    return x[0], y[0]
+
+
+def _smallest(x: list[np.ndarray], y: list[np.ndarray], keys: list[np.ndarray], most: int) -> tuple[list[np.ndarray], ...]:
+    """The rows with the ``most`` smallest keys, as lists of one part."""
+    key = np.concatenate(keys)
+    kept = np.sort(np.argsort(key, kind="stable")[:most])
+    return [np.concatenate(x)[kept]], [np.concatenate(y)[kept]], [key[kept]]
 
-def _training_words(counts: DataFrame, max_words: int, max_clean: int) -> pd.DataFrame:
-    """The ``max_words`` words that occur in most toxic, then in most other
-    sentences, and besides them up to ``max_clean`` seen in clean ones only."""
-    counts = stored(counts, "word-counts")
-    some = counts.where("toxic > 0").orderBy(F.desc("toxic"), F.desc("clean"), "word").limit(max_words).toPandas()
-    none = counts.where("toxic = 0").orderBy(F.desc("clean"), "word").limit(max_clean + max_words - len(some)).toPandas()
-    return pd.concat([some, none], ignore_index=True)
 
+@dataclass(frozen=True)
+class Model:
+    """What scoring needs: the machine, and the curve from a document's summary
+    to its probability. Without a machine nothing is toxic."""
 
-def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 6_000, max_words: int = 50_000, max_clean: int = 20_000) -> Model:
+    machine: Machine | None
+    curve: np.ndarray | None
+
+
+def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 6_000, max_sentences: int = 400_000) -> Model:
     """Train on documents with a 0 or 1 in ``labels.toxic``.
 
     At most ``max_documents`` labelled documents are used, chosen by a hash of
-    their id, and of their words the ``max_words`` that occur in most toxic,
-    then in most other sentences. ``max_clean`` more places are kept for words
-    seen in clean sentences only, which show the machine what is harmless.
-    Labels without a document, or null, are ignored. Without a toxic label
-    nothing counts as toxic.
+    their id, and at most ``max_sentences`` of their sentences, chosen likewise.
+    Labels without a document, or null, are ignored. Without toxic and clean
+    examples nothing counts as toxic.
     """
     chosen = (
         labels.where("toxic in (0, 1) and doc_id is not null")
@@ -263,18 +344,31 @@ def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 6_000, max_word
         .limit(max_documents)
     )
     sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-texts")
-    counts = _sentence_words(sample).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    counts = _training_words(counts, max_words, max_clean)
-    weights, bias = fit_words(counts["word"].tolist(), counts["toxic"].to_numpy(float), counts["clean"].to_numpy(float))
-    tops = _top_scores(sample, weights, bias).join(F.broadcast(chosen), "doc_id").select("top", "toxic").toPandas()
-    return Model(weights, bias, *fit_curve(tops["top"].to_numpy(float), tops["toxic"].to_numpy(float)))
+    base = sample.agg(F.avg("toxic")).first()[0]
+    if base is None or not 0 < base < 1:
+        return Model(None, None)
+    strings = choose_landmarks(stored(_word_counts(sample), "word-counts"), base)
+    if not strings:
+        return Model(None, None)
+    landmarks = Landmarks(strings)
+    alike = landmarks.alike(strings)
+    values, vectors = np.linalg.eigh((alike + alike.T) / 2)
+    kept = values > 1e-4 * values[-1]
+    whiten = vectors[:, kept] / np.sqrt(values[kept])
+    x, y = _labelled_sentences(sample, landmarks, whiten, max_sentences)
+    w = _svm(x, y)
+    machine = Machine(landmarks, whiten @ w)
+    known = _summaries(sample, machine).where("facts is not null").join(F.broadcast(chosen), "doc_id").select("facts", "toxic").collect()
+    return Model(machine, fit_curve(np.array([r["facts"] for r in known]), np.array([float(r["toxic"]) for r in known])))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: more likely toxic) of every
-    document. Null texts and texts without words get the lowest score."""
-    top = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), (F.col("top") - model.middle) * model.slope))
-    return _top_scores(docs, model.weights, model.bias).select("doc_id", (1 / (1 + F.exp(-top))).alias("score"))
+    document. Null texts and texts without words get 0."""
+    if model.machine is None:
+        return docs.select(F.col("doc_id").cast("long"), F.lit(0.0).alias("score"))
+    terms = [F.col("facts")[i] * float(w) for i, w in enumerate(model.curve)]
+    return _summaries(docs, model.machine).select("doc_id", F.coalesce(1 / (1 + F.exp(-sum(terms[1:], terms[0]))), F.lit(0.0)).alias("score"))
 
 
 def _held_out(doc_id: Column) -> Column:

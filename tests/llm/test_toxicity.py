@@ -1,4 +1,7 @@
 import random
+from itertools import combinations
+
+import numpy as np
 
 from kassa.llm import toxicity
 from tests.llm.rows import docs, odd
@@ -35,13 +38,32 @@ def test_recognises_changed_insults(spark):
     assert len(odd_scores) == 11 and all(0 <= s < 0.3 for s in odd_scores)
 
 
-def test_clean_words_are_trained_on_beside_many_toxic_ones(spark, monkeypatch):
-    seen = []
-    monkeypatch.setattr(toxicity, "fit_words", lambda found, *counts: seen.extend(found) or (toxicity.np.zeros(64**3, "f4"), 0.0))
-    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
-    given = docs(spark, [" ".join(f"t{i}" for i in range(60_000)), "harmless words"])
-    toxicity.fit(given, labels)
-    assert {"harmless", "words"} <= set(seen) and len(seen) == 50_002
+def triples(word):
+    """Every three letters in order with their weight, one by one."""
+    word = "^" + word
+    at = [(i, j, k) for i, j, k in combinations(range(len(word)), 3) if k - i <= toxicity.REACH]
+    norm = sum(toxicity.DECAY ** (2 * (k - i)) for i, _, k in at) ** 0.5
+    return [(word[i] + word[j] + word[k], toxicity.DECAY ** (k - i) / norm) for i, j, k in at]
+
+
+def test_kernel_equals_plain_enumeration():
+    words, marks = ["grumbold", "grxumbold", "gg", "a", "snarfle", "banana"], ["grumb", "banana", "snarl", "b"]
+    found = toxicity.Landmarks(marks).alike(words)
+    for i, word in enumerate(words):
+        for j, mark in enumerate(marks):
+            plain = sum(v * w for s, v in triples(word) for t, w in triples(mark) if s == t) ** toxicity.POWER
+            assert abs(found[i, j] - plain) < 1e-5, (word, mark)
+
+
+def test_bounded_training_keeps_the_same_sentences(spark):
+    texts = [". ".join(f"word{i}x{j} plain" for j in range(30)) for i in range(20)]
+    sample = docs(spark, texts).selectExpr("doc_id", "text", "doc_id % 2 as toxic")
+    marks = toxicity.Landmarks(["word", "plain"])
+    every, _ = toxicity._labelled_sentences(sample, marks, np.eye(2), 1_000)
+    some, labels = toxicity._labelled_sentences(sample, marks, np.eye(2), 100)
+    again, _ = toxicity._labelled_sentences(sample.repartition(7), marks, np.eye(2), 100)
+    assert len(every) == 600 and len(some) == len(labels) == 100
+    assert sorted(map(tuple, some)) == sorted(map(tuple, again))
 
 
 def test_without_toxic_labels(spark):
