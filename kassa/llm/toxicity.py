@@ -273,7 +273,8 @@ def choose_landmarks(counts: DataFrame, base: float, telling: int = 80, usual: i
     described = np.zeros((0, _CODES**3), np.float32)
     for row in pieces.orderBy(F.desc("evidence"), "piece").limit(50 * telling).toLocalIterator():
         piece = _describe(row["piece"])
-        if not (described @ piece > 0.5).any():
+        held = np.flatnonzero(piece)
+        if not (described[:, held] @ piece[held] > 0.5).any():
             chosen.append(row["piece"])
             described = np.vstack([described, piece])
             if len(chosen) == telling:
