@@ -23,6 +23,21 @@ from kassa.session import make_folder
 
 DEFAULT_TRIGGER = "5 seconds"
 INTAKE = "intake"
+FILES_PER_TASK = 1000
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def bound_tasks(spark: SparkSession, max_files: int) -> int:
+    """How many tasks may read a micro-batch of up to ``max_files`` small files.
+
+    Spark looks up the files of every micro-batch again, by default in a task
+    for each. This bounds those tasks, for all later reads of the session, to
+    the same number; a lower bound set before stays.
+    """
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-max_files // FILES_PER_TASK))
+    if int(spark.conf.get(LISTING_TASKS)) > tasks:
+        spark.conf.set(LISTING_TASKS, tasks)
+    return tasks
 
 
 def read_event_stream(spark: SparkSession, landing_dir: str, max_files: int = 1) -> DataFrame:
@@ -30,10 +45,12 @@ def read_event_stream(spark: SparkSession, landing_dir: str, max_files: int = 1)
 
     The folder is created if it does not exist, so the ingest can start before
     the first file lands. Each micro-batch reports when the first and the last
-    of its files landed (``INTAKE`` in the progress of the query).
+    of its files landed (``INTAKE`` in the progress of the query). Small files
+    are read many to a task, so that the log does not consist of small files too.
     """
     make_folder(spark, landing_dir)
-    lines = spark.readStream.option("maxFilesPerTrigger", max_files).text(landing_dir)
+    tasks = bound_tasks(spark, max_files)
+    lines = spark.readStream.option("maxFilesPerTrigger", max_files).text(landing_dir).coalesce(tasks)
     landed = F.unix_micros("landed")
     lines = lines.select("value", F.col("_metadata.file_modification_time").alias("landed"))
     return parse_lines(lines.observe(INTAKE, F.min(landed).alias("first_landed"), F.max(landed).alias("last_landed")), "value")

@@ -186,6 +186,18 @@ def test_files_per_trigger_cap(spark, scratch, cap):
     assert q.lastProgress["batchId"] == (3 + cap - 1) // cap - 1
 
 
+def test_many_small_files_go_into_few_log_files(spark, scratch):
+    landing, log = os.path.join(scratch, "landing"), os.path.join(scratch, "log")
+    os.makedirs(landing)
+    for i in range(300):
+        _write_lines(landing, f"f{i}.json", FILES["f2.json"], 1_000_000 + i)
+    ingest.ingest_events(spark, landing, log, os.path.join(scratch, "ckpt"), 300, None).awaitTermination()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len([name for name in os.listdir(log) if name.endswith(".parquet")]) <= tasks
+    assert int(spark.conf.get(ingest.LISTING_TASKS)) <= tasks
+    assert read_event_log(spark, log).count() == 300
+
+
 def test_replaced_versions_go_by_age(spark, scratch):
     out, now = os.path.join(scratch, "out"), [0.0]
     pruner = VersionPruner(spark, keep_seconds=10, clock=lambda: now[0])
