@@ -47,10 +47,13 @@ def read_event_stream(spark: SparkSession, landing_dir: str, max_files: int = 1)
     the first file lands. Each micro-batch reports when the first and the last
     of its files landed (``INTAKE`` in the progress of the query). Small files
     are read many to a task, so that the log does not consist of small files too.
+    Files found but not yet taken in are remembered for the next micro-batches,
+    instead of listing the whole folder for each.
     """
     make_folder(spark, landing_dir)
     tasks = bound_tasks(spark, max_files)
-    lines = spark.readStream.option("maxFilesPerTrigger", max_files).text(landing_dir).coalesce(tasks)
+    source = spark.readStream.option("maxFilesPerTrigger", max_files).option("maxCachedFiles", max(10_000, 20 * max_files))
+    lines = source.text(landing_dir).coalesce(tasks)
     landed = F.unix_micros("landed")
     lines = lines.select("value", F.col("_metadata.file_modification_time").alias("landed"))
     return parse_lines(lines.observe(INTAKE, F.min(landed).alias("first_landed"), F.max(landed).alias("last_landed")), "value")

@@ -198,6 +198,12 @@ def test_many_small_files_go_into_few_log_files(spark, scratch):
     assert read_event_log(spark, log).count() == 300
 
 
+def test_a_backlog_is_listed_once_for_many_batches(spark, scratch):
+    stream = ingest.read_event_stream(spark, os.path.join(scratch, "landing"), max_files=50_000)
+    source = stream._jdf.queryExecution().analyzed().collectLeaves().head().dataSource()
+    assert int(source.options().get("maxCachedFiles").get()) >= 8 * 50_000
+
+
 def test_replaced_versions_go_by_age(spark, scratch):
     out, now = os.path.join(scratch, "out"), [0.0]
     pruner = VersionPruner(spark, keep_seconds=10, clock=lambda: now[0])
