@@ -299,25 +299,40 @@ def _labelled_sentences(sample: DataFrame, landmarks: Landmarks, whiten: np.ndar
                     yield pa.RecordBatch.from_pylist([{"x": x.tobytes(), "keys": keys.tobytes(), "toxic": toxic.as_py()}])
 
     rows = sample.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("toxic").cast("long"))
-    x, y, keys = [np.zeros((0, whiten.shape[1]), np.float16)], [np.zeros(0)], [np.zeros(0, np.uint32)]
-    size = 0
+    chosen = _Smallest(most, whiten.shape[1])
     for row in rows.mapInArrow(run, "x binary, keys binary, toxic long").toLocalIterator():
-        keys.append(np.frombuffer(row["keys"], np.uint32))
-        x.append(np.frombuffer(row["x"], np.float16).reshape(-1, whiten.shape[1]))
-        y.append(np.full(len(keys[-1]), 1.0 if row["toxic"] else -1.0))
-        size += len(keys[-1])
-        if size > 1.2 * most:
-            x, y, keys = _smallest(x, y, keys, most)
-            size = most
-    x, y, keys = _smallest(x, y, keys, most)
-    return x[0], y[0]
-
-
-def _smallest(x: list[np.ndarray], y: list[np.ndarray], keys: list[np.ndarray], most: int) -> tuple[list[np.ndarray], ...]:
-    """The rows with the ``most`` smallest keys, as lists of one part."""
-    key = np.concatenate(keys)
-    kept = np.sort(np.argsort(key, kind="stable")[:most])
-    return [np.concatenate(x)[kept]], [np.concatenate(y)[kept]], [key[kept]]
+        x = np.frombuffer(row["x"], np.float16).reshape(-1, whiten.shape[1])
+        chosen.add(x, 1.0 if row["toxic"] else -1.0, np.frombuffer(row["keys"], np.uint32))
+    return chosen.rows()
+
+
+class _Smallest:
+    """Of all rows added, up to 10,000 at a time, those with the ``most`` smallest
+    keys. They stay in one block of memory, which is never copied as a whole."""
+
+    def __init__(self, most: int, width: int) -> None:
+        room = int(1.2 * most) + 10_000
+        self._most, self._size = most, 0
+        self._x, self._y, self._keys = np.empty((room, width), np.float16), np.empty(room), np.empty(room, np.uint32)
+
+    def add(self, x: np.ndarray, y: float, keys: np.ndarray) -> None:
+        new = slice(self._size, self._size + len(keys))
+        self._x[new], self._y[new], self._keys[new] = x, y, keys
+        self._size = new.stop
+        if self._size > 1.2 * self._most:
+            self._drop_largest()
+
+    def rows(self) -> tuple[np.ndarray, np.ndarray]:
+        self._drop_largest()
+        return self._x[: self._size], self._y[: self._size]
+
+    def _drop_largest(self) -> None:
+        kept = np.sort(np.argsort(self._keys[: self._size], kind="stable")[: self._most])
+        for start in range(0, len(kept), 4096):  # rows only move forward, onto places already read
+            part = kept[start : start + 4096]
+            for column in (self._x, self._y, self._keys):
+                column[start : start + len(part)] = column[part]
+        self._size = len(kept)
 
 
 @dataclass(frozen=True)

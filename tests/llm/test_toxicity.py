@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -70,3 +71,18 @@ def test_without_toxic_labels(spark):
     labels = spark.createDataFrame([(1, 0), (2, None), (None, 1), (99, 1)], "doc_id long, toxic int")
     for given in (docs(spark, ["some text", "more text"]), docs(spark, [])):
         assert toxicity.drop_toxic(given, labels).count() == given.count()
+
+
+def test_training_rows_are_chosen_without_copying_them_all():
+    most, width = 20_000, 160
+    keys = np.random.default_rng(1).permutation(3 * most).astype(np.uint32)
+    tracemalloc.start()
+    chosen = toxicity._Smallest(most, width)
+    for start in range(0, len(keys), 1000):
+        part = keys[start : start + 1000]
+        chosen.add(np.repeat((part % 1000)[:, None], width, axis=1).astype(np.float16), 1.0, part)
+    x, y = chosen.rows()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(x[:, 0], keys[keys < most] % 1000) and len(y) == most
+    assert peak < 2.5 * x.nbytes
