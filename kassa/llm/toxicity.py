@@ -20,6 +20,7 @@ them, and from its length.
 from __future__ import annotations
 
 import re
+import tempfile
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -89,14 +90,6 @@ def _by_length(found: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
         yield at, (codes[:, i] * _CODES + codes[:, j]) * _CODES + codes[:, k], weights
 
 
-def _describe(word: str) -> np.ndarray:
-    """A word's weight for each letter triple."""
-    out = np.zeros(_CODES**3, np.float32)
-    for _, codes, weights in _by_length([word]):
-        np.add.at(out, codes[0], weights)
-    return out
-
-
 def _svm(x: np.ndarray, y: np.ndarray, steps: int = 60, rows: int = 4096) -> np.ndarray:
     """Linear support vector machine (squared hinge loss) by Newton's method
     with step halving. The bias is fixed at ``BIAS``. Sums run over ``rows``
@@ -270,13 +263,11 @@ def choose_landmarks(counts: DataFrame, base: float, telling: int = 80, usual: i
         .where("evidence > 6")
     )
     chosen: list[str] = []
-    described = np.zeros((0, _CODES**3), np.float32)
+    others = Landmarks(chosen)
     for row in pieces.orderBy(F.desc("evidence"), "piece").limit(50 * telling).toLocalIterator():
-        piece = _describe(row["piece"])
-        held = np.flatnonzero(piece)
-        if not (described[:, held] @ piece[held] > 0.5).any():
+        if not (others.alike([row["piece"]]) > 0.5**POWER).any():
             chosen.append(row["piece"])
-            described = np.vstack([described, piece])
+            others = Landmarks(chosen)
             if len(chosen) == telling:
                 break
     common = counts.where("clean > 0").orderBy(F.desc("clean"), "word").limit(usual + telling).collect()
@@ -308,12 +299,15 @@ def _labelled_sentences(sample: DataFrame, landmarks: Landmarks, whiten: np.ndar
 
 class _Smallest:
     """Of all rows added, up to 10,000 at a time, those with the ``most`` smallest
-    keys. They stay in one block of memory, which is never copied as a whole."""
+    keys. They stay in a temporary file mapped into memory, which the system may
+    write out, and are never copied as a whole."""
 
     def __init__(self, most: int, width: int) -> None:
         room = int(1.2 * most) + 10_000
         self._most, self._size = most, 0
-        self._x, self._y, self._keys = np.empty((room, width), np.float16), np.empty(room), np.empty(room, np.uint32)
+        with tempfile.TemporaryFile() as file:  # the mapping keeps it until it is no longer used
+            self._x = np.asarray(np.memmap(file, np.float16, "w+", shape=(room, width)))
+        self._y, self._keys = np.empty(room), np.empty(room, np.uint32)
 
     def add(self, x: np.ndarray, y: float, keys: np.ndarray) -> None:
         new = slice(self._size, self._size + len(keys))

@@ -86,3 +86,16 @@ def test_training_rows_are_chosen_without_copying_them_all():
     tracemalloc.stop()
     assert np.array_equal(x[:, 0], keys[keys < most] % 1000) and len(y) == most
     assert peak < 2.5 * x.nbytes
+    assert peak < x.nbytes  # the rows themselves are in a file
+
+
+def test_landmarks_are_chosen_in_little_memory(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60)]
+    counts = spark.createDataFrame([(w, 40, 0) for w in words] + [("usual", 0, 900)], "word string, toxic long, clean long")
+    tracemalloc.start()
+    chosen = toxicity.choose_landmarks(counts, 0.3, telling=60, usual=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(chosen) > 50 and "usual" in chosen
+    assert peak < 20_000_000
