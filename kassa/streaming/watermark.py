@@ -35,11 +35,13 @@ FINAL_BUCKETS = "bucket_start timestamp_ntz, revenue double"
 def watermarked_trend(stream: DataFrame, delay: str = DEFAULT_DELAY, every_seconds: int = TREND_SECONDS) -> DataFrame:
     """Final per-bucket revenue of a stream of raw events read from files."""
     at, arrived = F.col("at"), F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    # Parsed in a step of its own: what follows reads the time several times.
     timed = stream.select(
-        epoch_micros(to_event_time(F.col("timestamp"))).alias("at"),
-        epoch_micros(arrived).alias("arrived"),
+        to_event_time(F.col("timestamp")).alias("time"),
+        arrived.alias("arrived"),
         usable_price(F.col("price")).alias("price"),
-    ).where(at.isNotNull())
+    ).where("time is not null")
+    timed = timed.select(epoch_micros(F.col("time")).alias("at"), epoch_micros(F.col("arrived")).alias("arrived"), "price")
     timed = timed.select(
         F.timestamp_micros(F.least("at", "arrived")).alias("seen"),
         (at - F.pmod(at, F.lit(every_seconds * 1_000_000))).alias("bucket"),
