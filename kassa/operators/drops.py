@@ -45,13 +45,18 @@ def is_json_object(body: Column) -> Column:
 
 def parse_event(body: Column) -> Column:
     """The event struct of a non-blank line; all fields null unless the line
-    is a complete JSON object."""
-    read = F.from_json(body, _EVENT_KINDS, JSON_OPTIONS)
-    fields = [
-        F.when(F.schema_of_variant(read[c]) == "STRING", read[c].cast("string")).alias(c) if c in _TEXT_FIELDS else read[c].alias(c)
-        for c in EVENT_COLUMNS
-    ]
-    return F.when(is_json_object(body), F.struct(*fields))
+    is a complete JSON object. The line is read once for all its fields."""
+
+    def typed(read: Column) -> Column:
+        return F.struct(
+            *(
+                F.when(F.schema_of_variant(read[c]) == "STRING", read[c].cast("string")).alias(c) if c in _TEXT_FIELDS else read[c].alias(c)
+                for c in EVENT_COLUMNS
+            )
+        )
+
+    read = F.array(F.from_json(body, _EVENT_KINDS, JSON_OPTIONS))
+    return F.when(is_json_object(body), F.transform(read, typed)[0])
 
 
 def event_fields(struct_col: str = "e") -> list[Column]:

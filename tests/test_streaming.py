@@ -198,6 +198,11 @@ def test_many_small_files_go_into_few_log_files(spark, scratch):
     assert read_event_log(spark, log).count() == 300
 
 
+def test_a_line_is_read_once_for_all_fields(spark):
+    plan = drops.parse_lines(spark.createDataFrame([("{}",)], "body string"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(user_id") == 1
+
+
 def test_a_backlog_is_listed_once_for_many_batches(spark, scratch):
     stream = ingest.read_event_stream(spark, os.path.join(scratch, "landing"), max_files=50_000)
     source = stream._jdf.queryExecution().analyzed().collectLeaves().head().dataSource()
