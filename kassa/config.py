@@ -32,7 +32,7 @@ RECOMMENDED = {
 # costs seconds for a landing folder of many small files.  On object stores,
 # where each status call is a remote request, keep Spark's default.
 CHEAP_LISTING = {
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000000",
 }
 
 
