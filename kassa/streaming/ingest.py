@@ -24,6 +24,7 @@ from kassa.session import make_folder
 DEFAULT_TRIGGER = "5 seconds"
 INTAKE = "intake"
 FILES_PER_TASK = 1000
+WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -40,23 +41,39 @@ def bound_tasks(spark: SparkSession, max_files: int) -> int:
     return tasks
 
 
-def read_event_stream(spark: SparkSession, landing_dir: str, max_files: int = 1) -> DataFrame:
+def _whole_files(spark: SparkSession, landing_dir: str, options: dict[str, int], tasks: int) -> DataFrame:
+    """The lines of landed files, each file read in one piece and split as the
+    text source splits it: at any line break, without a byte order mark."""
+    files = spark.readStream.format("binaryFile").schema(WHOLE_FILE).options(**options).load(landing_dir).coalesce(tasks)
+    text = F.regexp_replace(F.col("content").cast("string"), r"\A\x{FEFF}|(\r\n|\n|\r)\z", "")
+    return files.where("length > 0").select(F.explode(F.split(text, r"\r\n|\n|\r")).alias("value"), F.col("modificationTime").alias("landed"))
+
+
+def read_event_stream(spark: SparkSession, landing_dir: str, max_files: int = 1, small_files: bool = False) -> DataFrame:
     """Streaming events from the JSON-lines files landing in ``landing_dir``.
 
     The folder is created if it does not exist, so the ingest can start before
     the first file lands. Each micro-batch reports when the first and the last
-    of its files landed (``INTAKE`` in the progress of the query). Small files
-    are read many to a task, so that the log does not consist of small files too.
-    Files found but not yet taken in are remembered for the next micro-batches,
-    instead of listing the whole folder for each.
+    of its files landed and how many lines they hold (``INTAKE`` in the progress
+    of the query). Small files are read many to a task, so that the log does not
+    consist of small files too. Files found but not yet taken in are remembered
+    for the next micro-batches, instead of listing the whole folder for each.
+
+    ``small_files`` opens each file at a fraction of the cost, but holds it in
+    memory as a whole and does not decompress it. Both ways give the same events
+    and can take turns on one checkpoint.
     """
     make_folder(spark, landing_dir)
     tasks = bound_tasks(spark, max_files)
-    source = spark.readStream.option("maxFilesPerTrigger", max_files).option("maxCachedFiles", max(10_000, 20 * max_files))
-    lines = source.text(landing_dir).coalesce(tasks)
+    options = {"maxFilesPerTrigger": max_files, "maxCachedFiles": max(10_000, 20 * max_files)}
+    if small_files:
+        lines = _whole_files(spark, landing_dir, options, tasks)
+    else:
+        text = spark.readStream.options(**options).text(landing_dir).coalesce(tasks)
+        lines = text.select("value", F.col("_metadata.file_modification_time").alias("landed"))
     landed = F.unix_micros("landed")
-    lines = lines.select("value", F.col("_metadata.file_modification_time").alias("landed"))
-    return parse_lines(lines.observe(INTAKE, F.min(landed).alias("first_landed"), F.max(landed).alias("last_landed")), "value")
+    intake = [F.min(landed).alias("first_landed"), F.max(landed).alias("last_landed"), F.count(F.lit(1)).alias("lines")]
+    return parse_lines(lines.observe(INTAKE, *intake), "value")
 
 
 def start_sink(
@@ -90,6 +107,7 @@ def ingest_events(
     checkpoint: str,
     max_files: int = 1,
     trigger: str | None = DEFAULT_TRIGGER,
+    small_files: bool = False,
 ) -> StreamingQuery:
     """Start the ingest of ``landing_dir`` into the log at ``log_dir``."""
-    return start_sink(read_event_stream(spark, landing_dir, max_files), log_dir, checkpoint, trigger)
+    return start_sink(read_event_stream(spark, landing_dir, max_files, small_files), log_dir, checkpoint, trigger)

@@ -198,6 +198,25 @@ def test_many_small_files_go_into_few_log_files(spark, scratch):
     assert read_event_log(spark, log).count() == 300
 
 
+def test_small_files_give_the_same_events(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    line = b'{"user_id": %d, "product": "a", "price": 1.5, "city": "\xc3\xa9", "timestamp": "2026-03-01 00:00:01"}'
+    # Made up: a byte order mark, all line breaks, blank and broken lines, bytes that are no UTF-8.
+    bodies = [b"\xef\xbb\xbf" + line % 1 + b"\r\n\r\n" + line % 2 + b"\r" + line % 3, b"", b"\n", b"\n\n{\n" + line % 4 + b"\n\n", line.replace(b"\xa9", b"") % 5]
+    for i, body in enumerate(bodies):
+        with open(os.path.join(landing, f"f{i}.json"), "wb") as file:
+            file.write(body)
+    found = []
+    for small in (False, True):
+        log = os.path.join(scratch, f"log{small}")
+        query = ingest.ingest_events(spark, landing, log, os.path.join(scratch, f"ckpt{small}"), 10, None, small_files=small)
+        query.awaitTermination()
+        lines = sum(p.observedMetrics[ingest.INTAKE]["lines"] for p in query.recentProgress)
+        found.append((lines, sorted(map(repr, read_event_log(spark, log).collect()))))
+    assert found[0] == found[1] and len(found[0][1]) == 6
+
+
 def test_a_line_is_read_once_for_all_fields(spark):
     plan = drops.parse_lines(spark.createDataFrame([("{}",)], "body string"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(StructField(user_id") == 1
