@@ -47,16 +47,11 @@ class ProgressRecorder(StreamingQueryListener):
         p = event.progress
         if self.query_id is not None and str(p.id) != str(self.query_id):
             return
-        self.rows.append(
-            (
-                int(p.batchId),
-                str(p.timestamp),
-                int(p.numInputRows),
-                int((p.durationMs or {}).get("triggerExecution", 0)),
-                float(p.processedRowsPerSecond or 0.0),
-                lag_seconds(str(p.timestamp), p.observedMetrics.get(INTAKE)),
-            )
-        )
+        intake = p.observedMetrics.get(INTAKE)
+        lines = int(intake["lines"]) if intake else 0  # Spark's own count may be one of files
+        took = int((p.durationMs or {}).get("triggerExecution", 0))
+        per_second = 1000.0 * lines / took if took else 0.0
+        self.rows.append((int(p.batchId), str(p.timestamp), lines, took, per_second, lag_seconds(str(p.timestamp), intake)))
 
     def onQueryIdle(self, event) -> None:
         pass
