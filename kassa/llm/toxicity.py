@@ -39,6 +39,7 @@ LONGEST = 16  # longer words are scored in overlapping stretches of this length
 STRETCH = 40  # longer sentences are scored in stretches of this many words
 POWER = 2  # the kernel of two words is raised to this power
 BIAS = -1.0  # score of a sentence whose words are like no landmark: clean
+PIECE = 500_000  # letters of text whose sentences reach the driver at once in training
 _CODES = 64  # letter classes: the start of a word, a to z, and 37 for all others
 
 _LETTERS = 27 + np.arange(0x10000) % 37
@@ -214,7 +215,7 @@ def _summaries(docs: DataFrame, machine: Machine) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = shared.value
-        sums = _Sums(machine.landmarks, machine.weights[:, None], 400_000)
+        sums = _Sums(machine.landmarks, machine.weights[:, None], 100_000)
         for batch in batches:
             facts: list[list[float] | None] = []
             for start in range(0, len(batch), 128):
@@ -274,9 +275,11 @@ def choose_landmarks(counts: DataFrame, base: float, telling: int = 80, usual: i
     return chosen + [r["word"] for r in common if r["word"] not in chosen][:usual]
 
 
-def _labelled_sentences(sample: DataFrame, landmarks: Landmarks, whiten: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Description and label (1 or -1) of the labelled sentences; of more than
-    ``most``, those with the smallest hash of document and position."""
+def _described_sentences(sample: DataFrame, landmarks: Landmarks, whiten: np.ndarray) -> DataFrame:
+    """Descriptions (``x``), hashes (``keys``) and label of each document's
+    sentences. The texts are dealt to small partitions first: a description is
+    several times as long as its sentence, and the driver takes in a partition
+    at a time."""
     shared = sample.sparkSession.sparkContext.broadcast((landmarks, whiten))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,14 +287,22 @@ def _labelled_sentences(sample: DataFrame, landmarks: Landmarks, whiten: np.ndar
         for batch in batches:
             for doc_id, text, toxic in zip(*batch.columns):
                 found = sentences(text.as_py() or "")
-                for start in range(0, len(found), 10_000):
-                    x = sums(found[start : start + 10_000]).astype(np.float16)
+                for start in range(0, len(found), 1_000):
+                    x = sums(found[start : start + 1_000]).astype(np.float16)
                     keys = np.array([zlib.crc32(b"%d %d" % (doc_id.as_py(), start + i)) for i in range(len(x))], np.uint32)
                     yield pa.RecordBatch.from_pylist([{"x": x.tobytes(), "keys": keys.tobytes(), "toxic": toxic.as_py()}])
 
     rows = sample.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("toxic").cast("long"))
+    letters = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    dealt = rows.repartition(1 + letters // PIECE).sortWithinPartitions("doc_id")
+    return dealt.mapInArrow(run, "x binary, keys binary, toxic long")
+
+
+def _labelled_sentences(sample: DataFrame, landmarks: Landmarks, whiten: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Description and label (1 or -1) of the labelled sentences; of more than
+    ``most``, those with the smallest hash of document and position."""
     chosen = _Smallest(most, whiten.shape[1])
-    for row in rows.mapInArrow(run, "x binary, keys binary, toxic long").toLocalIterator():
+    for row in _described_sentences(sample, landmarks, whiten).toLocalIterator():
         x = np.frombuffer(row["x"], np.float16).reshape(-1, whiten.shape[1])
         chosen.add(x, 1.0 if row["toxic"] else -1.0, np.frombuffer(row["keys"], np.uint32))
     return chosen.rows()

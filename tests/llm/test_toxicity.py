@@ -3,6 +3,7 @@ import tracemalloc
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from kassa.llm import toxicity
 from tests.llm.rows import docs, odd
@@ -67,6 +68,15 @@ def test_bounded_training_keeps_the_same_sentences(spark):
     assert sorted(map(tuple, some)) == sorted(map(tuple, again))
 
 
+def test_training_sentences_reach_the_driver_in_pieces(spark):
+    texts = [f"word{i} plain. " * 4_000 for i in range(40)]
+    sample = docs(spark, texts, parts=1).selectExpr("doc_id", "text", "doc_id % 2 as toxic")
+    described = toxicity._described_sentences(sample, toxicity.Landmarks(["word", "plain"]), np.eye(2))
+    pieces = [r["bytes"] for r in described.groupBy(F.spark_partition_id()).agg(F.sum(F.length("x")).alias("bytes")).collect()]
+    assert sum(pieces) == 40 * 4_000 * 2 * 2  # every sentence, two numbers of two bytes each
+    assert len(pieces) > 4 and max(pieces) < sum(pieces) / 3
+
+
 def test_without_toxic_labels(spark):
     labels = spark.createDataFrame([(1, 0), (2, None), (None, 1), (99, 1)], "doc_id long, toxic int")
     for given in (docs(spark, ["some text", "more text"]), docs(spark, [])):
