@@ -33,14 +33,16 @@ def is_blank(body: Column) -> Column:
 def is_json_object(body: Column) -> Column:
     """True when the line is one complete JSON object and nothing else.
 
-    The parser stops at the end of the first value. Text after it shows when
-    the line stands inside a list, where it must be the only item, and inside
-    an object. Single quotes are no JSON.
+    The parser stops at the end of the first value. No text can follow it where
+    the first closing brace ends the line, as in most events. Elsewhere such text
+    shows when the line stands inside a list, where it must be the only item, and
+    inside an object. Single quotes are no JSON.
     """
+    complete = F.from_json(body, "map<string,string>", JSON_OPTIONS).isNotNull()
+    ends = F.instr(body, "}") == F.length(body)
     alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
     closed = F.json_object_keys(F.concat(F.lit('{"x":'), body, F.lit("}"))).isNotNull()
-    quoted = F.from_json(body, "map<string,string>", JSON_OPTIONS).isNotNull()
-    return F.coalesce(F.json_object_keys(body).isNotNull() & alone & closed & quoted, F.lit(False))
+    return F.coalesce(complete & (ends | (F.json_object_keys(body).isNotNull() & alone & closed)), F.lit(False))
 
 
 def parse_event(body: Column) -> Column:

@@ -25,6 +25,7 @@ DEFAULT_TRIGGER = "5 seconds"
 INTAKE = "intake"
 FILES_PER_TASK = 1000
 WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary"
+MAX_LENGTH = 2**31 - 1
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -45,8 +46,12 @@ def _whole_files(spark: SparkSession, landing_dir: str, options: dict[str, int],
     """The lines of landed files, each file read in one piece and split as the
     text source splits it: at any line break, without a byte order mark."""
     files = spark.readStream.format("binaryFile").schema(WHOLE_FILE).options(**options).load(landing_dir).coalesce(tasks)
-    text = F.regexp_replace(F.col("content").cast("string"), r"\A\x{FEFF}|(\r\n|\n|\r)\z", "")
-    return files.where("length > 0").select(F.explode(F.split(text, r"\r\n|\n|\r")).alias("value"), F.col("modificationTime").alias("landed"))
+    # Plain replacements: a pattern would be tried at every character of a file.
+    broken = F.replace(F.replace(F.col("content").cast("string"), F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    text = F.when(broken.startswith("\ufeff"), F.substring(broken, 2, MAX_LENGTH)).otherwise(broken)
+    lines = F.split(text, "\n")
+    ended = F.when(text.endswith("\n"), F.slice(lines, F.lit(1), F.size(lines) - 1)).otherwise(lines)
+    return files.where("length > 0").select(F.explode(ended).alias("value"), F.col("modificationTime").alias("landed"))
 
 
 def read_event_stream(spark: SparkSession, landing_dir: str, max_files: int = 1, small_files: bool = False) -> DataFrame:
@@ -108,6 +113,14 @@ def ingest_events(
     max_files: int = 1,
     trigger: str | None = DEFAULT_TRIGGER,
     small_files: bool = False,
+    stream: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Start the ingest of ``landing_dir`` into the log at ``log_dir``."""
-    return start_sink(read_event_stream(spark, landing_dir, max_files, small_files), log_dir, checkpoint, trigger)
+    """Start the ingest of ``landing_dir`` into the log at ``log_dir``.
+
+    Defining a stream lists the whole folder once. To save that at restarts, pass
+    the ``stream`` that ``read_event_stream`` gave for this folder; its options then
+    hold. The checkpoint alone decides which files are still to be read.
+    """
+    if stream is None:
+        stream = read_event_stream(spark, landing_dir, max_files, small_files)
+    return start_sink(stream, log_dir, checkpoint, trigger)

@@ -145,6 +145,10 @@ def test_only_whole_json_objects_are_events(spark):
     lines = spark.createDataFrame([(b,) for b in broken], "body string")
     assert [tuple(r) for r in drops.parse_lines(lines).collect()] == [(None,) * 5] * len(broken)
     assert lines.where(drops.is_json_object(F.col("body"))).count() == 0
+    whole = [good, good + " ", " " + good, '{"product": "}", "price": 2}', '{"product": "{", "x": {"y": {}}}', "{}"]
+    half = ['{"product": "}', '{"x": {"y": 1}', '{"x": [}', "}", good + '"}']
+    judged = spark.createDataFrame([(b,) for b in whole + half], "body string").select("body", drops.is_json_object(F.col("body")))
+    assert {b for b, is_object in judged.collect() if is_object} == set(whole)
     kinds = spark.createDataFrame([('{"product": 5, "city": {"a": 1}, "timestamp": "t", "price": "2", "user_id": 7} ',)], "body string")
     assert tuple(drops.parse_lines(kinds).first()) == (7, None, None, None, "t")
 

@@ -217,6 +217,21 @@ def test_small_files_give_the_same_events(spark, scratch):
     assert found[0] == found[1] and len(found[0][1]) == 6
 
 
+def test_small_files_are_split_without_patterns(spark, scratch):
+    stream = ingest.read_event_stream(spark, os.path.join(scratch, "landing"), small_files=True)
+    assert "regexp_replace" not in stream._jdf.queryExecution().analyzed().toString()
+
+
+def test_restarts_share_one_stream(spark, scratch):
+    landing, log, checkpoint = (os.path.join(scratch, name) for name in ("landing", "log", "ckpt"))
+    stream = ingest.read_event_stream(spark, landing, 10, small_files=True)
+    for i, want in enumerate([1, 2, 2]):
+        if i < 2:
+            _write_lines(landing, f"f{i}.json", FILES["f2.json"], 1_000_000 + i)
+        ingest.ingest_events(spark, landing, log, checkpoint, trigger=None, stream=stream).awaitTermination()
+        assert read_event_log(spark, log).count() == want
+
+
 def test_a_line_is_read_once_for_all_fields(spark):
     plan = drops.parse_lines(spark.createDataFrame([("{}",)], "body string"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(StructField(user_id") == 1
